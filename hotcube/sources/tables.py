@@ -1,0 +1,87 @@
+"""Tables that are replaced all at once, on any Hadoop-compatible file system.
+
+A committed table is a folder of numbered versions::
+
+    root/v=00000001/...      data written by Spark (one Parquet folder)
+    root/_commits/00000001   commit marker, created only after the data is complete
+
+A writer writes the next version's data, then creates its marker with
+``overwrite = false``, which is atomic and makes concurrent writers of the same
+version fail instead of interleaving.  Readers take the highest committed
+version, so a job that dies mid-write leaves the previous version in force and
+its partial folder is simply rewritten by the next attempt.  The marker holds
+a small JSON document (for example the source files or stream batch a version
+includes), which lets resumable jobs skip work that is already committed.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+MARKERS = "_commits"
+
+
+class CommittedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # -- versions
+    def _marker(self, version: int):
+        return self._Path(f"{self.root}/{MARKERS}/{version:08d}")
+
+    def data_path(self, version: int) -> str:
+        return f"{self.root}/v={version:08d}"
+
+    def versions(self) -> list[int]:
+        folder = self._Path(f"{self.root}/{MARKERS}")
+        if not self._fs.exists(folder):
+            return []
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(folder)
+                      if s.getPath().getName().isdigit())
+
+    def latest(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def metadata(self, version: int | None = None) -> dict:
+        version = self.latest() if version is None else version
+        if version is None:
+            return {}
+        stream = self._fs.open(self._marker(version))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads(text) if text else {}
+
+    # -- read and write
+    def read(self, schema=None) -> DataFrame | None:
+        version = self.latest()
+        if version is None:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.data_path(version))
+
+    def commit(self, df: DataFrame, metadata: dict | None = None, partition_by=()) -> int:
+        """Write ``df`` as the next version and make it current in one step."""
+        version = (self.latest() or 0) + 1
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.data_path(version))
+        out = self._fs.create(self._marker(version), False)
+        try:
+            out.write(bytearray(json.dumps(metadata or {}).encode("utf-8")))
+        finally:
+            out.close()
+        return version
