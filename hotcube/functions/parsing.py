@@ -35,7 +35,7 @@ BAD_COORDINATE = "bad_coordinate"
 
 # Leading or trailing white space (ASCII or Unicode) and control characters.
 STRIP_PATTERN = r"^[\s\p{Cc}\p{Z}]+|[\s\p{Cc}\p{Z}]+$"
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?$"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 

@@ -1,14 +1,244 @@
-"""Reference SQL for the queries, one ``NAME.sql`` file per query, over views named after the tables.
+"""Reference SQL for the queries, over views named after the tables (DuckDB dialect).
 
-The SQL states what a query returns in plain relational terms (DuckDB dialect),
-so tests can compare the Spark plans with an independent formulation.
+Each statement says what a query returns in plain relational terms, written
+independently of the Spark plans: the neighbourhood is an explicit product of
+offsets, the dense grid a product of ranges, and statistics are plain
+aggregates.  Tests run both and compare.  Shared steps are common table
+expressions defined once below and combined per query.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+# Default grid: box 40.50..40.90 × -74.25..-73.70, 0.01° cells, 40 × 55 × 31 = 68,200 cells.
+N_CELLS = 68200
+
+PARSED_LINES = r"""
+split AS (
+  SELECT line_id, source_file, received_at, line, string_split(line, ',') AS parts FROM trip_lines
+),
+fields AS (
+  SELECT *, len(parts) AS n_fields,
+    replace(regexp_replace(parts[2], '^[\s\p{Cc}\p{Z}]+|[\s\p{Cc}\p{Z}]+$', '', 'g'), '/', '-') AS f_time,
+    regexp_replace(parts[6], '^[\s\p{Cc}\p{Z}]+|[\s\p{Cc}\p{Z}]+$', '', 'g') AS f_lon,
+    regexp_replace(parts[7], '^[\s\p{Cc}\p{Z}]+|[\s\p{Cc}\p{Z}]+$', '', 'g') AS f_lat
+  FROM split
+),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(f_time, '\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?')
+         THEN TRY_CAST(replace(f_time, 'T', ' ') AS TIMESTAMP) END AS ts,
+    CASE WHEN f_lon = 'NaN' THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(f_lon, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(f_lon AS DOUBLE) END AS lon,
+    CASE WHEN f_lat = 'NaN' THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(f_lat, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(f_lat AS DOUBLE) END AS lat
+  FROM fields
+),
+parsed AS (
+  SELECT line_id, source_file, received_at, line, ts, lon, lat,
+    CASE WHEN n_fields < 7 THEN 'too_few_fields'
+         WHEN ts IS NULL THEN 'bad_time'
+         WHEN lon IS NULL OR lat IS NULL THEN 'bad_coordinate' END AS reason
+  FROM typed
+),
+good AS (SELECT * FROM parsed WHERE reason IS NULL)"""
+
+INSIDE = ("lat >= 40.5e0 AND lat <= 40.9e0 AND lon >= -74.25e0 AND lon <= -73.7e0 "
+          "AND NOT isnan(lat) AND NOT isnan(lon)")
+
+CELL_EXPR = """least(floor((lat - 40.5e0) / 0.01e0), 39)::INTEGER AS lat_idx,
+    least(floor((lon - -74.25e0) / 0.01e0), 54)::INTEGER AS lon_idx,
+    (day(ts) - 1)::INTEGER AS t_idx"""
+
+LINE_CELLS = PARSED_LINES + f""",
+kept AS (SELECT * FROM good WHERE {INSIDE}),
+pts AS (SELECT line_id, ts, {CELL_EXPR} FROM kept)"""
+
+TRIP_CELLS = f"""
+trip_pts AS (
+  SELECT DISTINCT trip_id, pickup_ts AS ts, pickup_lat AS lat, pickup_lon AS lon FROM taxi_trips
+  WHERE pickup_ts IS NOT NULL AND pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL
+),
+pts AS (SELECT trip_id, ts, {CELL_EXPR} FROM trip_pts WHERE {INSIDE})"""
+
+EVENT_CELLS = f"""
+ev AS (
+  SELECT event_id, ts,
+    (event_id * 7919 + user_id * 31) % 10007 AS a,
+    (event_id * 104729 + user_id * 17) % 10009 AS b, event_type FROM events
+),
+ev_pts AS (
+  SELECT event_id, ts,
+    (CASE WHEN event_id % 50 = 0 THEN 0 WHEN event_type IN ('click', 'view') THEN 40735000 + 4 * a
+          WHEN event_type = 'purchase' THEN 40635000 + 2 * a ELSE 40480000 + 44 * a END)::DOUBLE / 1e6 AS lat,
+    (CASE WHEN event_id % 50 = 0 THEN 0 WHEN event_type IN ('click', 'view') THEN -74005000 + 4 * b
+          WHEN event_type = 'purchase' THEN -73795000 + 2 * b ELSE -74270000 + 59 * b END)::DOUBLE / 1e6 AS lon
+  FROM ev
+),
+pts AS (SELECT event_id, ts, {CELL_EXPR} FROM ev_pts
+        WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND {INSIDE})"""
+
+COUNTS = """,
+counts AS (SELECT lat_idx, lon_idx, t_idx, count(*)::BIGINT AS point_count FROM pts GROUP BY ALL)"""
+
+SCORES = f""",
+stats AS (
+  SELECT {N_CELLS}::BIGINT AS n_cells, coalesce(sum(point_count), 0)::BIGINT AS total,
+    coalesce(sum(point_count::HUGEINT * point_count), 0)::HUGEINT AS sum_sq FROM counts
+),
+stats2 AS (
+  SELECT *, total / n_cells::DOUBLE AS mean,
+    sqrt(greatest(sum_sq::DOUBLE / n_cells - (total / n_cells::DOUBLE) * (total / n_cells::DOUBLE), 0)) AS stddev
+  FROM stats
+),
+grid AS (SELECT a.i::INTEGER AS lat_idx, b.i::INTEGER AS lon_idx, c.i::INTEGER AS t_idx
+         FROM range(40) a(i), range(55) b(i), range(31) c(i)),
+fan AS (
+  SELECT (c.lat_idx + x.d)::INTEGER AS lat_idx, (c.lon_idx + y.d)::INTEGER AS lon_idx,
+         (c.t_idx + z.d)::INTEGER AS t_idx, c.point_count
+  FROM counts c, range(-1, 2) x(d), range(-1, 2) y(d), range(-1, 2) z(d)
+),
+nbr AS (SELECT lat_idx, lon_idx, t_idx, sum(point_count)::BIGINT AS nbr_sum FROM fan GROUP BY ALL),
+cube AS (
+  SELECT g.lat_idx, g.lon_idx, g.t_idx, coalesce(c.point_count, 0)::BIGINT AS point_count,
+    ((least(g.lat_idx + 1, 39) - greatest(g.lat_idx - 1, 0) + 1)
+     * (least(g.lon_idx + 1, 54) - greatest(g.lon_idx - 1, 0) + 1)
+     * (least(g.t_idx + 1, 30) - greatest(g.t_idx - 1, 0) + 1))::INTEGER AS nbr_size,
+    coalesce(n.nbr_sum, 0)::BIGINT AS nbr_sum
+  FROM grid g LEFT JOIN counts c USING (lat_idx, lon_idx, t_idx) LEFT JOIN nbr n USING (lat_idx, lon_idx, t_idx)
+),
+scores AS (
+  SELECT cube.*, nbr_sum - mean * nbr_size AS numerator,
+    sqrt((n_cells * nbr_size - nbr_size * nbr_size)::DOUBLE / (n_cells - 1)) * stddev AS denominator
+  FROM cube, stats2
+),
+scored AS (
+  SELECT *, CASE WHEN denominator > 0 THEN numerator / denominator END AS z_score FROM scores
+)"""
+
+TOP50 = """
+SELECT row_number() OVER (ORDER BY z_score DESC, lat_idx, lon_idx, t_idx)::INTEGER AS rank,
+  (lat_idx + 4050)::INTEGER AS lat_cell, (lon_idx - 7425)::INTEGER AS lon_cell, t_idx, z_score
+FROM scored WHERE z_score IS NOT NULL
+ORDER BY z_score DESC, lat_idx, lon_idx, t_idx LIMIT 50"""
+
+LINE_SCORES = "WITH " + LINE_CELLS + COUNTS + SCORES
+
+SQL = {
+    "scan_trips": "SELECT line_id, source_file, line AS value FROM trip_lines",
+    "parse_trips": "WITH " + PARSED_LINES + "\nSELECT line_id, ts, lon, lat FROM good",
+    "parse_rejects": "WITH " + PARSED_LINES + "\nSELECT line_id, source_file, line, reason FROM parsed WHERE reason IS NOT NULL",
+    "clip_envelope": "WITH " + LINE_CELLS + "\nSELECT line_id, ts, lon, lat FROM kept",
+    "bin_time": "WITH " + LINE_CELLS + "\nSELECT line_id, t_idx FROM pts",
+    "bin_space": "WITH " + LINE_CELLS + "\nSELECT line_id, lat_idx, lon_idx FROM pts",
+    "trip_cell_assignment": "WITH " + LINE_CELLS + """
+SELECT g.line_id, p.line_id IS NOT NULL AS inside, p.lat_idx, p.lon_idx, p.t_idx,
+  (p.lat_idx + 4050)::INTEGER AS lat_cell, (p.lon_idx - 7425)::INTEGER AS lon_cell
+FROM good g LEFT JOIN pts p USING (line_id)""",
+    "cell_counts": "WITH " + LINE_CELLS + COUNTS + "\nSELECT * FROM counts",
+    "grid_mean": LINE_SCORES + "\nSELECT n_cells, total, mean FROM stats2",
+    "grid_stddev": LINE_SCORES + "\nSELECT n_cells, sum_sq::DECIMAL(38,0) AS sum_sq, stddev FROM stats2",
+    "dense_cube": LINE_SCORES + "\nSELECT lat_idx, lon_idx, t_idx, point_count FROM cube",
+    "neighborhood_sum": LINE_SCORES + "\nSELECT lat_idx, lon_idx, t_idx, nbr_sum FROM cube",
+    "neighborhood_size": LINE_SCORES + "\nSELECT lat_idx, lon_idx, t_idx, nbr_size FROM cube",
+    "gi_numerator": LINE_SCORES + "\nSELECT lat_idx, lon_idx, t_idx, numerator FROM scores",
+    "gi_denominator": LINE_SCORES + "\nSELECT lat_idx, lon_idx, t_idx, denominator FROM scores",
+    "gi_star": LINE_SCORES + "\nSELECT lat_idx, lon_idx, t_idx, point_count, nbr_size, nbr_sum, z_score FROM scored",
+    "top_hotspots": LINE_SCORES + """
+SELECT row_number() OVER (ORDER BY z_score DESC, lat_idx, lon_idx, t_idx)::INTEGER AS rank,
+  lat_idx, lon_idx, t_idx, z_score
+FROM scored WHERE z_score IS NOT NULL ORDER BY z_score DESC, lat_idx, lon_idx, t_idx LIMIT 50""",
+    "top_coldspots": LINE_SCORES + """
+SELECT row_number() OVER (ORDER BY z_score ASC, lat_idx, lon_idx, t_idx)::INTEGER AS rank,
+  lat_idx, lon_idx, t_idx, z_score
+FROM scored WHERE z_score IS NOT NULL ORDER BY z_score ASC, lat_idx, lon_idx, t_idx LIMIT 50""",
+    "label_cells": LINE_SCORES + TOP50,
+    "hotspots_from_lines": LINE_SCORES + TOP50,
+    "write_hotspots": LINE_SCORES + TOP50,
+    "stream_hotspots": LINE_SCORES + TOP50,
+    "hotspots": "WITH " + TRIP_CELLS + COUNTS + SCORES + TOP50,
+    "event_hotspots": "WITH " + EVENT_CELLS + COUNTS + SCORES + TOP50,
+    "hotspot_report": LINE_SCORES + """,
+top AS (
+  SELECT row_number() OVER (ORDER BY z_score DESC, lat_idx, lon_idx, t_idx)::INTEGER AS rank, *
+  FROM scored WHERE z_score IS NOT NULL ORDER BY z_score DESC, lat_idx, lon_idx, t_idx LIMIT 50
+)
+SELECT rank, (lat_idx + 4050)::INTEGER AS lat_cell, (lon_idx - 7425)::INTEGER AS lon_cell, t_idx, z_score,
+  point_count, total, mean, stddev
+FROM top, stats2""",
+    "daily_top_hotspots": LINE_SCORES + """,
+ranked AS (
+  SELECT t_idx, row_number() OVER (PARTITION BY t_idx ORDER BY z_score DESC, lat_idx, lon_idx)::INTEGER AS rank,
+    lat_idx, lon_idx, z_score FROM scored WHERE z_score IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 5""",
+    "score_slice": LINE_SCORES + """
+SELECT lat_idx, lon_idx, z_score, round(z_score, 2) AS z_2dp FROM scored WHERE t_idx = 14""",
+    "count_slice": LINE_SCORES + "\nSELECT lat_idx, lon_idx, point_count FROM cube WHERE t_idx = 0",
+    "cell_count_histogram": LINE_SCORES + """
+SELECT point_count, count(*)::BIGINT AS cells FROM cube GROUP BY point_count""",
+    "occupied_cells_per_day": "WITH " + LINE_CELLS + COUNTS + """,
+days AS (SELECT i::INTEGER AS t_idx FROM range(31) d(i))
+SELECT d.t_idx, count(c.point_count)::BIGINT AS occupied, coalesce(sum(c.point_count), 0)::BIGINT AS points,
+  coalesce(max(c.point_count), 0)::BIGINT AS max_count
+FROM days d LEFT JOIN counts c USING (t_idx) GROUP BY d.t_idx""",
+    "cell_rollup": "WITH " + LINE_CELLS + COUNTS + """
+SELECT 'cell' AS level, lat_idx, lon_idx, t_idx, point_count FROM counts
+UNION ALL SELECT 'location', lat_idx, lon_idx, NULL, sum(point_count)::BIGINT FROM counts GROUP BY lat_idx, lon_idx
+UNION ALL SELECT 'day', NULL, NULL, t_idx, sum(point_count)::BIGINT FROM counts GROUP BY t_idx
+UNION ALL SELECT 'all', NULL, NULL, NULL, sum(point_count)::BIGINT FROM counts""",
+    "busiest_cells": LINE_SCORES + """,
+hot AS (
+  SELECT lat_idx, lon_idx, t_idx FROM scored WHERE z_score IS NOT NULL
+  ORDER BY z_score DESC, lat_idx, lon_idx, t_idx LIMIT 50
+),
+busy AS (
+  SELECT row_number() OVER (ORDER BY point_count DESC, lat_idx, lon_idx, t_idx)::INTEGER AS rank, *
+  FROM counts ORDER BY point_count DESC, lat_idx, lon_idx, t_idx LIMIT 50
+)
+SELECT b.rank, b.lat_idx, b.lon_idx, b.t_idx, b.point_count, h.lat_idx IS NOT NULL AS in_top_hotspots
+FROM busy b LEFT JOIN hot h USING (lat_idx, lon_idx, t_idx)""",
+    "dedup_hotspots": ("WITH " + LINE_CELLS.replace(
+        "SELECT line_id, source_file, received_at, line, string_split(line, ',') AS parts FROM trip_lines",
+        "SELECT min(line_id) AS line_id, NULL AS source_file, NULL AS received_at, line, "
+        "string_split(line, ',') AS parts FROM trip_lines GROUP BY line") + COUNTS + SCORES + TOP50),
+    "duplicate_lines": """
+SELECT min(line_id) AS first_line_id, line, count(*)::BIGINT AS copies, count(DISTINCT source_file)::INTEGER AS files
+FROM trip_lines WHERE NOT regexp_full_match(line, '\\s*') GROUP BY line HAVING count(*) >= 2""",
+    "daily_trip_counts": "WITH " + PARSED_LINES + f"""
+SELECT ts::DATE AS pickup_date, count(*)::BIGINT AS parsed, count(*) FILTER (WHERE {INSIDE})::BIGINT AS inside
+FROM good GROUP BY ALL""",
+    "late_lines": "WITH " + PARSED_LINES + """,
+months AS (
+  SELECT line_id, source_file, ts, received_at,
+    strptime(regexp_extract(source_file, 'yellow_(\\d{4}-\\d{2})', 1) || '-01', '%Y-%m-%d')::DATE AS file_month
+  FROM good WHERE regexp_extract(source_file, 'yellow_(\\d{4}-\\d{2})', 1) <> ''
+)
+SELECT line_id, source_file, ts,
+  ((year(file_month) * 12 + month(file_month)) - (year(ts) * 12 + month(ts)))::INTEGER AS months_late,
+  floor(epoch_us(received_at - ts) / 86400000000.0)::INTEGER AS lag_days
+FROM months WHERE (year(file_month) * 12 + month(file_month)) > (year(ts) * 12 + month(ts))""",
+    "coordinate_quality": """
+WITH c AS (
+  SELECT vendor_id, CASE
+    WHEN pickup_lat IS NULL OR pickup_lon IS NULL THEN 'null_point'
+    WHEN isnan(pickup_lat) OR isnan(pickup_lon) THEN 'nan_point'
+    WHEN pickup_lat = 0 AND pickup_lon = 0 THEN 'zero_point'
+    WHEN pickup_lat BETWEEN 40.5e0 AND 40.9e0 AND pickup_lon BETWEEN -74.25e0 AND -73.7e0 THEN 'inside'
+    WHEN pickup_lon BETWEEN 40.5e0 AND 40.9e0 AND pickup_lat BETWEEN -74.25e0 AND -73.7e0 THEN 'swapped'
+    ELSE 'outside' END AS cls
+  FROM taxi_trips
+)
+SELECT vendor_id, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE cls = 'null_point')::BIGINT AS null_point,
+  count(*) FILTER (WHERE cls = 'nan_point')::BIGINT AS nan_point,
+  count(*) FILTER (WHERE cls = 'zero_point')::BIGINT AS zero_point,
+  count(*) FILTER (WHERE cls = 'inside')::BIGINT AS inside,
+  count(*) FILTER (WHERE cls = 'swapped')::BIGINT AS swapped,
+  count(*) FILTER (WHERE cls = 'outside')::BIGINT AS outside
+FROM c GROUP BY vendor_id""",
+}
 
 
 def reference_sql() -> dict[str, str]:
-    folder = resources.files(__name__)
-    return {f.name[:-4]: f.read_text() for f in folder.iterdir() if f.name.endswith(".sql")}
+    """Query name → reference SQL."""
+    return dict(SQL)
