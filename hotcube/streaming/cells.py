@@ -143,7 +143,14 @@ def stream_parse_rejects(lines: DataFrame, root: str) -> DataFrame:
 
 def stream_windowed_counts(lines: DataFrame, root: str, watermark: str = "3 days",
                            grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """Daily point counts per cell by pickup time; lines later than the watermark are dropped."""
+    """Daily point counts per cell by pickup time; lines behind the watermark are dropped.
+
+    The aggregation runs in update mode: each micro-batch emits the new totals
+    of the (day, cell) windows it touched, which replace those rows in a
+    committed table.  Windows older than the watermark are closed and their
+    state is dropped, so a line whose pickup is older than the watermark when it
+    arrives no longer changes any count.
+    """
     pts = line_cells(lines, grid, keep=("ts",))
     # Event-time operators need a zoned timestamp; the wall-clock text is read in the session zone.
     pts = pts.withColumn("event_time", F.col("ts").cast("timestamp"))
@@ -151,8 +158,22 @@ def stream_windowed_counts(lines: DataFrame, root: str, watermark: str = "3 days
              .groupBy(F.window("event_time", "1 day").alias("day"), *CELL)
              .agg(F.count(F.lit(1)).alias("point_count")))
     out = daily.select(F.col("day.start").cast("timestamp_ntz").alias("day_start"), *CELL, "point_count")
-    query = (out.writeStream.format("parquet").option("path", f"{root}/windowed")
+    table = CommittedTable(lines.sparkSession, f"{root}/windowed")
+    keys = ["day_start", *CELL]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if _last_batch(table) >= batch_id:
+            return
+        old = table.read()
+        merged = batch if old is None else old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        table.commit(merged, {"batch": batch_id})
+
+    query = (out.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", f"{root}/_checkpoint_windowed")
-             .outputMode("append").trigger(availableNow=True).start())
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return lines.sparkSession.read.parquet(f"{root}/windowed")
+    stored = table.read()
+    if stored is None:
+        return lines.sparkSession.createDataFrame([], "day_start timestamp_ntz, lat_idx int, lon_idx int, "
+                                                      "t_idx int, point_count long")
+    return stored.select(*keys, "point_count")
