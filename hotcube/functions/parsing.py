@@ -50,9 +50,8 @@ def split_fields(line: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Year-first wall-clock text → TIMESTAMP_NTZ, null when not a real date-time."""
-    t = F.regexp_replace(strip_field(text), "/", "-")
-    return F.when(t.rlike(TIME_PATTERN),
-                  F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
+    t = F.translate(strip_field(text), "/", "-")
+    return F.when(t.rlike(TIME_PATTERN), F.translate(t, "T", " ").try_cast("timestamp_ntz"))
 
 
 def parse_number(text: Column) -> Column:

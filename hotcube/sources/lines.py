@@ -47,8 +47,18 @@ def as_line_table(scan: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Every line with ``ts, lon, lat`` (null when rejected) and ``reject_reason``."""
-    return lines.withColumns(parsed_columns(F.col(line)))
+    """Every line with ``ts, lon, lat`` (null when rejected) and ``reject_reason``.
+
+    The fields are computed in one projection (where code generation shares
+    the common sub-expressions) and then passed through a one-element
+    generator: filters on them (rejects, the box) cannot be pushed below a
+    generator, so the regular expressions run once per line instead of once per
+    reference to a field.
+    """
+    fields = parsed_columns(F.col(line))
+    computed = lines.select("*", *[v.alias(f"_p_{k}") for k, v in fields.items()])
+    barrier = F.inline(F.array(F.struct(*[F.col(f"_p_{k}").alias(k) for k in fields])))
+    return computed.select(*lines.columns, barrier)
 
 
 def parse_trips(lines: DataFrame, keep=()) -> DataFrame:
