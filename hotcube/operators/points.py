@@ -63,6 +63,15 @@ def label_cells(cells: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     return cells.select(*out)
 
 
+def cell_index_columns(grid: GridSpec = DEFAULT_GRID) -> dict:
+    """``lat_idx``, ``lon_idx``, ``t_idx`` expressions of a point (valid for points inside the box)."""
+    return {
+        "lat_idx": C.axis_index("lat", F.lit(grid.lat_min), F.lit(grid.cell_deg), grid.n_lat),
+        "lon_idx": C.axis_index("lon", F.lit(grid.lon_min), F.lit(grid.cell_deg), grid.n_lon),
+        "t_idx": C.time_index(grid, "ts"),
+    }
+
+
 def assign_cells(points: DataFrame, grid: GridSpec = DEFAULT_GRID, keep=("line_id",)) -> DataFrame:
     """Tag every point with its cell and label, or nulls and ``inside = false``."""
     inside = C.inside_grid_box(grid, "lat", "lon")

@@ -32,33 +32,41 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     return per_text.where(F.col("copies") >= 2).select("first_line_id", "line", "copies", "files")
 
 
-def repeated_per_file(lines: DataFrame) -> DataFrame:
-    """Per source file, its lines whose exact text occurs with a smaller line_id anywhere."""
-    per_file = lines.groupBy("line", "source_file").agg(
-        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first"))
-    # One row per (text, file): a text's rows are bounded by the number of files.
-    first_anywhere = F.min("first").over(Window.partitionBy("line"))
-    marked = per_file.withColumn("repeated", F.col("n") - F.when(F.col("first") == first_anywhere, 1).otherwise(0))
-    return marked.groupBy("source_file").agg(F.sum("repeated").cast("long").alias("repeated"))
-
-
 def source_file_quality(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    parsed = parse_lines(lines)
+    """Per source file: lines, headers, rejects by reason, points outside and inside the box, repeats.
+
+    Everything is derived from one aggregate of the lines by (text, file):
+    finding repeated texts exactly needs that shuffle anyway, and since the
+    outcome of parsing depends on the text alone, each distinct text is parsed
+    once however often it was sent.  A text's rows after the aggregate are at
+    most the number of files, so the window that finds its first occurrence is
+    bounded.  Law: lines = rejected + outside + kept.
+    """
+    per_text = lines.groupBy("line", "source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first"))
+    parsed = parse_lines(per_text)
     reason = F.col("reject_reason")
     inside = C.inside_grid_box(grid, "lat", "lon")
-    per_file = parsed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("line").rlike(HEADER_PATTERN), 1)).alias("headers"),
-        F.count(reason).alias("rejected"),
-        F.count(F.when(reason == TOO_FEW_FIELDS, 1)).alias("too_few_fields"),
-        F.count(F.when(reason == BAD_TIME, 1)).alias("bad_time"),
-        F.count(F.when(reason == BAD_COORDINATE, 1)).alias("bad_coordinate"),
-        F.count(F.when(reason.isNull() & ~inside, 1)).alias("outside"),
-        F.count(F.when(reason.isNull() & inside, 1)).alias("kept"))
-    out = per_file.join(repeated_per_file(lines), "source_file", "left")
-    cols = ["lines", "headers", "rejected", "too_few_fields", "bad_time", "bad_coordinate", "outside", "kept"]
-    return out.select("source_file", *[F.col(c).cast("long") for c in cols],
-                      F.coalesce("repeated", F.lit(0)).cast("long").alias("repeated"))
+    first_anywhere = F.min("first").over(Window.partitionBy("line"))
+    n = F.col("n")
+
+    def times(cond):
+        return F.sum(F.when(cond, n).otherwise(0))
+
+    marked = parsed.withColumn("repeated", n - F.when(F.col("first") == first_anywhere, 1).otherwise(0))
+    out = marked.groupBy("source_file").agg(
+        F.sum(n).alias("lines"),
+        times(F.col("line").rlike(HEADER_PATTERN)).alias("headers"),
+        times(reason.isNotNull()).alias("rejected"),
+        times(reason == TOO_FEW_FIELDS).alias("too_few_fields"),
+        times(reason == BAD_TIME).alias("bad_time"),
+        times(reason == BAD_COORDINATE).alias("bad_coordinate"),
+        times(reason.isNull() & ~inside).alias("outside"),
+        times(reason.isNull() & inside).alias("kept"),
+        F.sum("repeated").alias("repeated"))
+    cols = ["lines", "headers", "rejected", "too_few_fields", "bad_time", "bad_coordinate", "outside", "kept",
+            "repeated"]
+    return out.select("source_file", *[F.col(c).cast("long") for c in cols])
 
 
 def daily_trip_counts(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:

@@ -350,8 +350,8 @@ def correction_count_delta(spark, tables):
 # ---------------------------------------------------------------- stored tables
 
 def ingest_trip_lines(spark, tables):
-    out = work_dir(spark, "ingest")
-    return jobs.ingest_trip_lines(_lines(spark, tables), f"{out}/trips", f"{out}/rejects")
+    trips, _ = jobs.ingest_trip_lines(_lines(spark, tables), work_dir(spark, "ingest"))
+    return trips
 
 
 def write_score_cube(spark, tables):

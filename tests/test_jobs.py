@@ -49,6 +49,7 @@ def test_command_line_job_over_text_feed(spark, scratch):
     assert len(rows) == 50 and rows[0]["z_score"] is not None
     rejects = CommittedTable(spark, f"{scratch}/rejects").read()
     assert sorted(r["reason"] for r in rejects.collect()) == ["bad_time", "too_few_fields"]
+    assert {r["line"] for r in rejects.collect()} == {"VendorID,pickup,dropoff,p,d,lon,lat", "1,2015-01-15 19:05:39,x"}
 
 
 def test_committed_table_versions(spark, scratch):
@@ -92,14 +93,15 @@ def test_upsert_in_any_file_order(spark, sf001, scratch):
 
 def test_ingest_rerun_replaces(spark, sf001, scratch):
     lines = _lines(spark, sf001)
-    a = jobs.ingest_trip_lines(lines, f"{scratch}/trips", f"{scratch}/rej")
-    b = jobs.ingest_trip_lines(lines, f"{scratch}/trips", f"{scratch}/rej")
+    a, _ = jobs.ingest_trip_lines(lines, f"{scratch}/ingest")
+    b, rej = jobs.ingest_trip_lines(lines, f"{scratch}/ingest")
     n_parsed = queries.parse_trips(spark, sf001).count()
-    n_rejects = queries.parse_rejects(spark, sf001).count()
     assert a.count() == b.count() == n_parsed
-    assert n_parsed + n_rejects == lines.count()
-    latest = CommittedTable(spark, f"{scratch}/trips")
-    assert any(p.startswith("pickup_date=") for p in os.listdir(latest.data_path(latest.latest())))
+    assert _sorted(rej) == _sorted(queries.parse_rejects(spark, sf001))
+    assert n_parsed + rej.count() == lines.count()
+    latest = CommittedTable(spark, f"{scratch}/ingest")
+    trips_dir = os.path.join(latest.data_path(latest.latest()), "kind=trip")
+    assert any(p.startswith("pickup_date=") for p in os.listdir(trips_dir))
 
 
 def test_score_cube_round_trip(spark, sf001, scratch):
