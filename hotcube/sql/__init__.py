@@ -239,6 +239,149 @@ FROM c GROUP BY vendor_id""",
 }
 
 
+
+def grouped_scores(keys, n_lat, n_lon, n_t, time_expr="(day(ts) - 1)", weight="1"):
+    """CTEs scoring one cube per group of ``keys`` from a ``pts`` CTE with ``keys, lat, lon, ts``."""
+    k = "".join(f"{c}, " for c in keys)
+    using = ", ".join(keys)
+    on = " AND ".join(f"g.{c} = c.{c}" for c in keys) or "TRUE"
+    return f""",
+binned AS (
+  SELECT {k}least(floor((lat - 40.5e0) / 0.01e0), {n_lat - 1})::INTEGER AS lat_idx,
+    least(floor((lon - -74.25e0) / 0.01e0), {n_lon - 1})::INTEGER AS lon_idx, {time_expr} AS t_idx,
+    {weight} AS w
+  FROM gpts WHERE {INSIDE}
+),
+counts AS (SELECT {k}lat_idx, lon_idx, t_idx::INTEGER AS t_idx, sum(w)::BIGINT AS point_count FROM binned
+           WHERE t_idx BETWEEN 0 AND {n_t - 1} GROUP BY ALL),
+groups AS (SELECT DISTINCT {using} FROM counts),
+stats AS (
+  SELECT {k}sum(point_count)::BIGINT AS total, sum(point_count::HUGEINT * point_count)::HUGEINT AS sum_sq
+  FROM counts GROUP BY ALL
+),
+stats2 AS (
+  SELECT *, total / {n_lat * n_lon * n_t}.0 AS mean,
+    sqrt(greatest(sum_sq::DOUBLE / {n_lat * n_lon * n_t} - (total / {n_lat * n_lon * n_t}.0) ** 2, 0)) AS stddev
+  FROM stats
+),
+grid AS (SELECT {"".join(f"g.{c}, " for c in keys)}a.i::INTEGER AS lat_idx, b.i::INTEGER AS lon_idx,
+                c.i::INTEGER AS t_idx
+         FROM groups g, range({n_lat}) a(i), range({n_lon}) b(i), range({n_t}) c(i)),
+fan AS (
+  SELECT {"".join(f"c.{x}, " for x in keys)}(c.lat_idx + x.d)::INTEGER AS lat_idx,
+         (c.lon_idx + y.d)::INTEGER AS lon_idx, (c.t_idx + z.d)::INTEGER AS t_idx, c.point_count
+  FROM counts c, range(-1, 2) x(d), range(-1, 2) y(d), range(-1, 2) z(d)
+),
+nbr AS (SELECT {k}lat_idx, lon_idx, t_idx, sum(point_count)::BIGINT AS nbr_sum FROM fan GROUP BY ALL),
+cube AS (
+  SELECT g.*,
+    ((least(g.lat_idx + 1, {n_lat - 1}) - greatest(g.lat_idx - 1, 0) + 1)
+     * (least(g.lon_idx + 1, {n_lon - 1}) - greatest(g.lon_idx - 1, 0) + 1)
+     * (least(g.t_idx + 1, {n_t - 1}) - greatest(g.t_idx - 1, 0) + 1)) AS nbr_size,
+    coalesce(n.nbr_sum, 0) AS nbr_sum
+  FROM grid g LEFT JOIN nbr n USING ({using + ", " if keys else ""}lat_idx, lon_idx, t_idx)
+),
+scored AS (
+  SELECT cube.*, s.mean, s.stddev,
+    CASE WHEN sqrt(({n_lat * n_lon * n_t} * nbr_size - nbr_size * nbr_size)::DOUBLE / {n_lat * n_lon * n_t - 1}) * s.stddev > 0
+         THEN (nbr_sum - s.mean * nbr_size)
+              / (sqrt(({n_lat * n_lon * n_t} * nbr_size - nbr_size * nbr_size)::DOUBLE / {n_lat * n_lon * n_t - 1}) * s.stddev)
+    END AS z_score
+  FROM cube JOIN stats2 s USING ({using})
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {using} ORDER BY z_score DESC, lat_idx, lon_idx, t_idx)::INTEGER AS rank
+  FROM scored WHERE z_score IS NOT NULL
+)"""
+
+
+def _trip_points(ts="pickup_ts", lat="pickup_lat", lon="pickup_lon", extra=""):
+    return f"""
+gpts AS (
+  SELECT DISTINCT trip_id, {extra}{ts} AS ts, {lat} AS lat, {lon} AS lon FROM trips_src
+  WHERE {ts} IS NOT NULL AND {lat} IS NOT NULL AND {lon} IS NOT NULL
+)"""
+
+
+ONE_GROUP = "trips_src AS (SELECT *, 0 AS g FROM taxi_trips),"
+LABELLED_TOP50 = """
+SELECT rank, (lat_idx + 4050)::INTEGER AS lat_cell, (lon_idx - 7425)::INTEGER AS lon_cell, t_idx, z_score
+FROM ranked WHERE rank <= 50"""
+
+MERGED_TRIPS = """
+corr AS (
+  SELECT *, lower(trim(action)) AS act FROM trip_corrections WHERE lower(trim(action)) IN ('update', 'delete')
+),
+eff AS (
+  SELECT trip_id, bool_or(act = 'delete') AS deleted,
+    arg_max(new_pickup_ts, (corrected_at, correction_id)) FILTER (WHERE act = 'update' AND new_pickup_ts IS NOT NULL) AS s_ts,
+    arg_max(new_pickup_lon, (corrected_at, correction_id)) FILTER (WHERE act = 'update' AND new_pickup_lon IS NOT NULL) AS s_lon,
+    arg_max(new_pickup_lat, (corrected_at, correction_id)) FILTER (WHERE act = 'update' AND new_pickup_lat IS NOT NULL) AS s_lat,
+    arg_max(new_passenger_count, (corrected_at, correction_id)) FILTER (WHERE act = 'update' AND new_passenger_count IS NOT NULL) AS s_pc
+  FROM corr GROUP BY trip_id
+),
+uniq AS (SELECT DISTINCT * FROM taxi_trips),
+merged AS (
+  SELECT u.trip_id, u.vendor_id, coalesce(e.s_ts, u.pickup_ts) AS pickup_ts, u.dropoff_ts,
+    coalesce(e.s_pc, u.passenger_count) AS passenger_count, u.trip_distance,
+    coalesce(e.s_lon, u.pickup_lon) AS pickup_lon, coalesce(e.s_lat, u.pickup_lat) AS pickup_lat,
+    u.rate_code, u.store_and_fwd, u.dropoff_lon, u.dropoff_lat, u.payment_type, u.fare_amount, u.tip_amount,
+    u.total_amount, u.ingested_at
+  FROM uniq u LEFT JOIN eff e USING (trip_id) WHERE NOT coalesce(e.deleted, FALSE)
+)"""
+
+SQL.update({
+    "dropoff_hotspots": "WITH " + ONE_GROUP + _trip_points("dropoff_ts", "dropoff_lat", "dropoff_lon", "g, ")
+    + grouped_scores(["g"], 40, 55, 31) + LABELLED_TOP50,
+    "hotspots_by_vendor": "WITH trips_src AS (SELECT * FROM taxi_trips)," + _trip_points(extra="vendor_id, ")
+    + grouped_scores(["vendor_id"], 40, 55, 31)
+    + "\nSELECT vendor_id, rank, lat_idx, lon_idx, t_idx, z_score FROM ranked WHERE rank <= 50",
+    "monthly_hotspots": "WITH trips_src AS (SELECT *, date_trunc('month', pickup_ts)::DATE AS month FROM taxi_trips),"
+    + _trip_points(extra="month, ") + grouped_scores(["month"], 40, 55, 31)
+    + "\nSELECT month, rank, lat_idx, lon_idx, t_idx, z_score FROM ranked WHERE rank <= 50",
+    "hotspots_elapsed_days": "WITH " + ONE_GROUP + _trip_points(extra="g, ")
+    + grouped_scores(["g"], 40, 55, 181,
+                     "floor(date_diff('microsecond', TIMESTAMP '2015-01-01 00:00:00', ts) / 86400000000.0)")
+    + """
+SELECT rank, (lat_idx + 4050)::INTEGER AS lat_cell, (lon_idx - 7425)::INTEGER AS lon_cell, t_idx,
+  (DATE '2015-01-01' + t_idx::INTEGER) AS day, z_score FROM ranked WHERE rank <= 50""",
+    "hotspots_after_corrections": "WITH " + MERGED_TRIPS + ", trips_src AS (SELECT *, 0 AS g FROM merged),"
+    + _trip_points(extra="g, ") + grouped_scores(["g"], 40, 55, 31) + LABELLED_TOP50,
+    "merge_trip_corrections": "WITH " + MERGED_TRIPS + "\nSELECT * FROM merged",
+    "cell_counts_after_merge": None,
+    "validate_trips": """
+SELECT trip_id, reason IS NULL AS valid, reason, duplicate FROM (
+SELECT trip_id,
+  CASE WHEN pickup_ts IS NULL THEN 'null_time'
+       WHEN pickup_lat IS NULL OR pickup_lon IS NULL THEN 'null_point'
+       WHEN isnan(pickup_lat) OR isnan(pickup_lon) THEN 'nan_point'
+       WHEN NOT (pickup_lat BETWEEN 40.5e0 AND 40.9e0 AND pickup_lon BETWEEN -74.25e0 AND -73.7e0) THEN 'outside_box'
+  END AS reason,
+  row_number() OVER (PARTITION BY trip_id) > 1 AS duplicate
+FROM taxi_trips)""",
+    "source_file_quality": "WITH " + PARSED_LINES + f""",
+firsts AS (SELECT line, min(line_id) AS first_id FROM trip_lines GROUP BY line)
+SELECT source_file, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE regexp_matches(line, '^\\s*VendorID,'))::BIGINT AS headers,
+  count(reason)::BIGINT AS rejected,
+  count(*) FILTER (WHERE reason = 'too_few_fields')::BIGINT AS too_few_fields,
+  count(*) FILTER (WHERE reason = 'bad_time')::BIGINT AS bad_time,
+  count(*) FILTER (WHERE reason = 'bad_coordinate')::BIGINT AS bad_coordinate,
+  count(*) FILTER (WHERE reason IS NULL AND NOT ({INSIDE}))::BIGINT AS outside,
+  count(*) FILTER (WHERE reason IS NULL AND {INSIDE})::BIGINT AS kept,
+  count(*) FILTER (WHERE line_id > first_id)::BIGINT AS repeated
+FROM parsed JOIN firsts USING (line) GROUP BY source_file""",
+})
+SQL.pop("cell_counts_after_merge")
+SQL["passenger_weighted_hotspots"] = ("WITH " + ONE_GROUP + _trip_points(extra="g, passenger_count, ")
+                                      + grouped_scores(["g"], 40, 55, 31, weight="coalesce(passenger_count, 0)")
+                                      + LABELLED_TOP50)
+for alias, base in [("resumable_cell_counts", "cell_counts"), ("upsert_cell_counts", "cell_counts"),
+                    ("stream_cell_counts", "cell_counts"), ("stream_parse_rejects", "parse_rejects"),
+                    ("write_score_cube", "gi_star")]:
+    SQL[alias] = SQL[base]
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL."""
     return dict(SQL)
