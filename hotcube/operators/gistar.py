@@ -100,3 +100,46 @@ def top_k(scores: DataFrame, k: int | str = 50, keys=(), ascending: bool = False
     ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     limit = F.col(k) if isinstance(k, str) else F.lit(int(k))
     return ranked.where(F.col("rank") <= limit)
+
+
+def exact_top_k(counts: DataFrame, dims, keys=(), k: int | str = 50) -> DataFrame:
+    """The dense top k of each grid, computed from the cells near points wherever that is exact.
+
+    Cells that no point reaches have X = 0 and so a negative score; a top k of
+    the reached cells is therefore the dense top k whenever it has k rows and
+    its k-th score is not negative.  Groups where that does not hold (few
+    points, or a k larger than the reached cells) are scored densely, so the
+    result always equals :func:`top_k` of the dense cube, while the work grows
+    with the occupied cells instead of the grid size.  ``k`` may name a
+    per-group column of ``dims``.
+    """
+    keys = list(keys)
+    counts = materialize(counts)
+    sparse = score_cube(counts, dims, keys, dense=False)
+    if isinstance(k, str):
+        limits = dims.select(*keys, k)
+        sparse = sparse.join(F.broadcast(limits), keys)
+    top = materialize(top_k(sparse, k, keys))
+    need = F.col(k) if isinstance(k, str) else F.lit(int(k))
+    if not keys:
+        check = top.agg(F.count(F.lit(1)).alias("n"), F.min("z_score").alias("low")).first()
+        if check["n"] == int(k) and check["low"] is not None and check["low"] >= 0:
+            return top
+        return top_k(score_cube(counts, dims, keys), k)
+    groups = (dims.select(*keys, *([k] if isinstance(k, str) else [])) if not isinstance(dims, Shape)
+              else counts.select(*keys).distinct())
+    summary = top.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("z_score").alias("low"))
+    verdict = groups.join(summary, keys, "left").where(
+        F.col("n").isNull() | (F.col("n") < need) | (F.col("low") < 0)).select(*keys)
+    redo = verdict.collect()
+    if not redo:
+        return top
+    # A small set of group keys (at most the number of grids) is scored densely.
+    redo_keys = counts.sparkSession.createDataFrame(redo, verdict.schema)
+    dense_counts = counts.join(F.broadcast(redo_keys), keys, "left_semi")
+    dense_dims = dims if isinstance(dims, Shape) else dims.join(F.broadcast(redo_keys), keys, "left_semi")
+    dense = score_cube(dense_counts, dense_dims, keys)
+    if isinstance(k, str):
+        dense = dense.join(F.broadcast(dims.select(*keys, k)), keys)
+    kept = top.join(F.broadcast(redo_keys), keys, "left_anti")
+    return kept.unionByName(top_k(dense, k, keys), allowMissingColumns=True)

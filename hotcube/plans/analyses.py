@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from hotcube.functions import cells as C
 from hotcube.grid import DEFAULT_GRID, GridSpec, Shape, elapsed_days_grid, preset_from_row
 from hotcube.operators.cube import CELL, cell_counts, dense_cube, grid_stats
-from hotcube.operators.gistar import score_cube, top_k
+from hotcube.operators.gistar import exact_top_k, score_cube, top_k
 from hotcube.operators.points import label_cells
 from hotcube.plans.hotspots import (HOTSPOT_COLUMNS, ranked_hotspots, score_grid,
                                     trip_counts)
@@ -161,7 +161,7 @@ def hotspot_day_profile(scores: DataFrame, k: int = 50, grid: GridSpec = DEFAULT
 def hotspots_elapsed_days(trips: DataFrame, start: str = "2015-01-01 00:00:00", days: int = 181,
                           k: int = 50) -> DataFrame:
     grid = elapsed_days_grid(start, days)
-    top = ranked_hotspots(trip_counts(trips, grid), grid, k)
+    top = label_cells(exact_top_k(trip_counts(trips, grid), grid.shape, k=k).select("rank", *CELL, "z_score"), grid)
     day = F.date_add(F.to_date(F.lit(start[:10])), F.col("t_idx"))
     return top.select("rank", "lat_cell", "lon_cell", "t_idx", day.alias("day"), "z_score")
 
@@ -208,16 +208,16 @@ def daily_spatial_gi(counts: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFr
 
 def hotspots_by_vendor(trips: DataFrame, grid: GridSpec = DEFAULT_GRID, k: int = 50) -> DataFrame:
     counts = trip_counts(trips, grid, keys=("vendor_id",))
-    scores = score_cube(counts, grid.shape, keys=["vendor_id"])
-    return top_k(scores, k, keys=["vendor_id"]).select("vendor_id", "rank", *CELL, "z_score")
+    top = exact_top_k(counts, grid.shape, keys=["vendor_id"], k=k)
+    return top.select("vendor_id", "rank", *CELL, "z_score")
 
 
 def monthly_hotspots(trips: DataFrame, grid: GridSpec = DEFAULT_GRID, k: int = 50) -> DataFrame:
     """Each calendar month of pickups forms its own day-of-month cube."""
     with_month = trips.withColumn("month", F.trunc(F.col("pickup_ts").cast("date"), "month"))
     counts = trip_counts(with_month, grid, keys=("month",))
-    scores = score_cube(counts, grid.shape, keys=["month"])
-    return top_k(scores, k, keys=["month"]).select("month", "rank", *CELL, "z_score")
+    top = exact_top_k(counts, grid.shape, keys=["month"], k=k)
+    return top.select("month", "rank", *CELL, "z_score")
 
 
 def hotspot_churn(monthly: DataFrame, m1: str = "2015-01", m2: str = "2015-02") -> DataFrame:
@@ -244,8 +244,8 @@ def multiscale_hotspots(trips: DataFrame, sizes=(0.01, 0.02, 0.04), k: int = 20,
     cells = multi_grid_cells(points, grids, "cell_deg", "double").dropDuplicates(["cell_deg", "trip_id"])
     counts = cell_counts(cells, keys=["cell_deg"])
     dims = grid_dims_frame(trips.sparkSession, grids, "cell_deg", "double")
-    scores = score_cube(counts, dims, keys=["cell_deg"])
-    return top_k(scores, k, keys=["cell_deg"]).select("cell_deg", "rank", *CELL, "z_score")
+    top = exact_top_k(counts, dims, keys=["cell_deg"], k=k)
+    return top.select("cell_deg", "rank", *CELL, "z_score")
 
 
 # ---------------------------------------------------------------- grid presets
@@ -303,9 +303,8 @@ def hotspots_all_presets(trips: DataFrame, presets: DataFrame) -> DataFrame:
                            F.lit(0.0).alias("z_score")).where(F.lit(False))
     cells = multi_grid_cells(trip_points(trips), grids, "preset_id").dropDuplicates(["preset_id", "trip_id"])
     counts = cell_counts(cells, keys=["preset_id"])
-    scores = score_cube(counts, dims, keys=["preset_id"])
-    scores = scores.join(F.broadcast(dims.select("preset_id", "top_k")), "preset_id")
-    return top_k(scores, "top_k", keys=["preset_id"]).select("preset_id", F.col("rank").cast("int"), *CELL, "z_score")
+    top = exact_top_k(counts, dims, keys=["preset_id"], k="top_k")
+    return top.select("preset_id", F.col("rank").cast("int"), *CELL, "z_score")
 
 
 def preset_grid(presets: DataFrame, name: str) -> GridSpec:
@@ -317,8 +316,7 @@ def preset_grid(presets: DataFrame, name: str) -> GridSpec:
 
 def hourly_hotspots(trips: DataFrame, presets: DataFrame, name: str = "core_hourly") -> DataFrame:
     grid = preset_grid(presets, name)
-    scores = score_grid(trip_counts(trips, grid), grid)
-    top = top_k(scores, grid.top_k)
+    top = exact_top_k(trip_counts(trips, grid), grid.shape, k=grid.top_k)
     hour = F.timestamp_add("HOUR", F.col("t_idx"), C.wallclock(grid.start_ts))
     return top.select(F.col("rank").cast("int"), *CELL, hour.alias("hour_start"), "z_score")
 

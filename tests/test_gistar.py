@@ -145,3 +145,28 @@ def test_grouped_equals_separate(spark):
         want = numpy_scores(cells, shape)
         for cell, (_, _, z) in want.items():
             assert out[(g, *cell)] == pytest.approx(z, rel=1e-9)
+
+
+def test_exact_top_k_falls_back_to_dense(spark):
+    from hotcube.operators.gistar import exact_top_k
+    one = cube(spark, {(25, 26, 14): 1})
+    want = [tuple(r) for r in top_k(score_cube(one, DEFAULT_GRID.shape), 50).select(
+        "rank", "lat_idx", "lon_idx", "t_idx", "z_score").orderBy("rank").collect()]
+    got = [tuple(r) for r in exact_top_k(one, DEFAULT_GRID.shape, k=50).select(
+        "rank", "lat_idx", "lon_idx", "t_idx", "z_score").orderBy("rank").collect()]
+    assert got == want and len(got) == 50
+
+
+def test_exact_top_k_per_group(spark):
+    from hotcube.operators.gistar import exact_top_k
+    rng = np.random.default_rng(5)
+    rows = [("busy", int(i), int(j), int(t), int(rng.integers(1, 9)))
+            for i, j, t in {(int(a), int(b), int(c)) for a, b, c in rng.integers(0, [6, 6, 5], size=(60, 3))}]
+    rows.append(("sparse", 2, 2, 2, 3))
+    counts = spark.createDataFrame(rows, "g string, " + SCHEMA)
+    shape = Shape(6, 6, 5)
+    want = sorted(tuple(r) for r in top_k(score_cube(counts, shape, keys=["g"]), 10, keys=["g"]).select(
+        "g", "rank", "lat_idx", "lon_idx", "t_idx", "z_score").collect())
+    got = sorted(tuple(r) for r in exact_top_k(counts, shape, keys=["g"], k=10).select(
+        "g", "rank", "lat_idx", "lon_idx", "t_idx", "z_score").collect())
+    assert got == want
