@@ -105,6 +105,27 @@ def coordinate_quality(trips: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataF
         *[F.count(F.when(F.col("cls") == c, 1)).alias(c) for c in classes])
 
 
+COPY_CHUNK = 1_000_000
+
+
+def copies_of_trips(trips: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Each distinct trip once with its number of copies, re-expanded to one row per copy.
+
+    Copies of a trip are identical, so one aggregate per trip_id (with a
+    map-side partial step, so even a trip delivered millions of times costs
+    one row per task) keeps its values and counts them.  The copies are then
+    regenerated in chunks of at most ``chunk`` rows spread over tasks; the
+    first row of each trip has ``copy_no`` 1.
+    """
+    others = [c for c in trips.columns if c != "trip_id"]
+    per_trip = trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in others])
+    chunks = per_trip.select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(_n - 1) div {chunk}"))).alias("_chunk"))
+    spread = chunks.repartition("trip_id", "_chunk")
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)
+    rows = spread.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i"))
+    return rows.select("trip_id", *others, (F.col("_chunk") * chunk + F.col("_i")).alias("copy_no"))
+
+
 def validate_trips(trips: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Every row with ``valid``, the first failing check as ``reason``, and ``duplicate``.
 
@@ -116,6 +137,6 @@ def validate_trips(trips: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame
                .when(lat.isNull() | lon.isNull(), "null_point")
                .when(F.isnan(lat) | F.isnan(lon), "nan_point")
                .when(~C.inside_grid_box(grid, "pickup_lat", "pickup_lon"), "outside_box"))
-    copy_no = F.row_number().over(Window.partitionBy("trip_id").orderBy("ingested_at"))
-    return trips.select("*", reason.alias("reason"), (copy_no > 1).alias("duplicate")) \
+    rows = copies_of_trips(trips)
+    return rows.select(*trips.columns, reason.alias("reason"), (F.col("copy_no") > 1).alias("duplicate")) \
         .withColumn("valid", F.col("reason").isNull())
