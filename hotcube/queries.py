@@ -197,6 +197,10 @@ def hotspot_clusters(spark, tables):
     return advanced.hotspot_clusters(_line_scores(spark, tables))
 
 
+def hotspot_regions(spark, tables):
+    return advanced.hotspot_regions(advanced.hotspot_clusters(_line_scores(spark, tables)))
+
+
 def permutation_significance(spark, tables):
     return advanced.permutation_significance(_line_counts(spark, tables))
 

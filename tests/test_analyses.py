@@ -218,3 +218,15 @@ def test_grid_default_sizes():
     assert (coarse.n_lat, coarse.n_lon) == (20, 28)
     coarser = DEFAULT_GRID.with_(cell_deg=0.04)
     assert (coarser.n_lat, coarser.n_lon) == (10, 14)
+
+
+def test_regions_summarise_clusters(spark, sf001):
+    clusters = advanced.hotspot_clusters(Q.gi_star(spark, sf001))
+    regions = {r["cluster_id"]: r for r in advanced.hotspot_regions(clusters).collect()}
+    rows = clusters.collect()
+    assert sum(r["cells"] for r in regions.values()) == len(rows)
+    for r in rows:
+        g = regions[r["cluster_id"]]
+        assert g["cells"] == r["cluster_size"] and g["points"] == r["cluster_points"]
+        assert g["lat_min_idx"] <= r["lat_idx"] <= g["lat_max_idx"] and g["first_t_idx"] <= r["t_idx"] <= g["last_t_idx"]
+        assert r["z_score"] <= g["peak_z"]
