@@ -79,11 +79,20 @@ def grid_stats(counts: DataFrame, dims, keys=()) -> DataFrame:
     return base.withColumns(_stat_columns(F.col("n_cells"), F.col("total"), F.col("sum_sq")))
 
 
+CELLS_PER_TASK = 2_000_000
+
+
 def grid_cells(spark, dims, keys=()) -> DataFrame:
-    """Every cell of the grid(s): ``keys + CELL``."""
+    """Every cell of the grid(s): ``keys + CELL``.
+
+    A single grid is a range of cell ids split into tasks of about
+    ``CELLS_PER_TASK`` cells, so a small grid does not become thousands of
+    empty tasks on a large cluster and a very fine grid still spreads out.
+    """
     if isinstance(dims, Shape):
         per_lat = dims.n_lon * dims.n_t
-        ids = spark.range(dims.n_cells)
+        parts = max(1, -(-dims.n_cells // CELLS_PER_TASK))
+        ids = spark.range(0, dims.n_cells, 1, parts)
         return ids.select(
             F.expr(f"id div {per_lat}").cast("int").alias("lat_idx"),
             F.expr(f"(id div {dims.n_t}) % {dims.n_lon}").cast("int").alias("lon_idx"),

@@ -162,3 +162,11 @@ def test_correction_delta_law(spark, sf001):
     for r in delta.collect():
         before[tuple(r[:3])] = before.get(tuple(r[:3]), 0) + r["delta"]
     assert {k: v for k, v in before.items() if v} == after
+
+
+def test_event_hotspot_file_first_line(spark, sf001, scratch):
+    from hotcube.plans.hotspots import event_hotspots
+    path = f"{scratch}/events.csv"
+    write_hotspots(event_hotspots(spark.read.parquet(f"{sf001}/events.parquet")), path)
+    first = open(path).readline().strip().split(",")
+    assert first[:3] == ["4075", "-7399", "16"] and round(float(first[3]), 6) == 56.412069
