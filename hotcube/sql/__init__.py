@@ -382,6 +382,117 @@ for alias, base in [("resumable_cell_counts", "cell_counts"), ("upsert_cell_coun
     SQL[alias] = SQL[base]
 
 
+
+# Grid validity and axis sizes per preset: ceil(extent / cell) in exact integers of the shortest
+# decimal text of each double scaled by 10^12 (a DECIMAL division would run in double precision).
+PRESET_DIMS = """
+pdims AS (
+  SELECT *,
+    CASE WHEN NOT lat_min < lat_max THEN 'lat_box' WHEN NOT lon_min < lon_max THEN 'lon_box'
+         WHEN NOT cell_deg > 0 THEN 'cell' WHEN n_steps < 1 THEN 'steps' WHEN top_k < 1 THEN 'top_k'
+         WHEN time_axis NOT IN ('day_of_month', 'elapsed_days', 'elapsed_hours') THEN 'axis'
+         WHEN time_axis <> 'day_of_month' AND start_ts IS NULL THEN 'start' END AS problem,
+    ((((lat_max::VARCHAR::DECIMAL(30, 12) - lat_min::VARCHAR::DECIMAL(30, 12)) * 1000000000000)::HUGEINT
+      + (cell_deg::VARCHAR::DECIMAL(30, 12) * 1000000000000)::HUGEINT - 1)
+     // nullif((cell_deg::VARCHAR::DECIMAL(30, 12) * 1000000000000)::HUGEINT, 0))::BIGINT AS d_lat,
+    ((((lon_max::VARCHAR::DECIMAL(30, 12) - lon_min::VARCHAR::DECIMAL(30, 12)) * 1000000000000)::HUGEINT
+      + (cell_deg::VARCHAR::DECIMAL(30, 12) * 1000000000000)::HUGEINT - 1)
+     // nullif((cell_deg::VARCHAR::DECIMAL(30, 12) * 1000000000000)::HUGEINT, 0))::BIGINT AS d_lon
+  FROM grid_presets
+)"""
+
+
+def param_grid_scores(params: str, points: str) -> str:
+    """CTEs scoring one dense cube per row of a ``params`` CTE (gid, box, cell_deg, time_axis,
+    start_ts, n_steps, n_lat, n_lon, top_k) from a ``points`` CTE (trip_id, ts, lat, lon)."""
+    return f""",
+binned AS (
+  SELECT g.gid, least(floor((p.lat - g.lat_min) / g.cell_deg), g.n_lat - 1)::INTEGER AS lat_idx,
+    least(floor((p.lon - g.lon_min) / g.cell_deg), g.n_lon - 1)::INTEGER AS lon_idx,
+    CASE g.time_axis WHEN 'day_of_month' THEN day(p.ts) - 1
+      WHEN 'elapsed_days' THEN floor(date_diff('microsecond', g.start_ts, p.ts) / 86400000000.0)
+      ELSE floor(date_diff('microsecond', g.start_ts, p.ts) / 3600000000.0) END AS t_idx
+  FROM {points} p, {params} g
+  WHERE p.lat >= g.lat_min AND p.lat <= g.lat_max AND p.lon >= g.lon_min AND p.lon <= g.lon_max
+    AND NOT isnan(p.lat) AND NOT isnan(p.lon)
+),
+counts AS (
+  SELECT b.gid, lat_idx, lon_idx, t_idx::INTEGER AS t_idx, count(*)::BIGINT AS point_count
+  FROM binned b JOIN {params} g USING (gid) WHERE b.t_idx BETWEEN 0 AND g.n_steps - 1 GROUP BY ALL
+),
+stats AS (
+  SELECT g.gid, (g.n_lat * g.n_lon * g.n_steps)::BIGINT AS n, coalesce(sum(c.point_count), 0) AS total,
+    coalesce(sum(c.point_count::HUGEINT * c.point_count), 0) AS sum_sq
+  FROM {params} g LEFT JOIN counts c USING (gid) GROUP BY ALL
+),
+stats2 AS (
+  SELECT *, total / n::DOUBLE AS mean, sqrt(greatest(sum_sq::DOUBLE / n - (total / n::DOUBLE) ** 2, 0)) AS stddev
+  FROM stats
+),
+g1 AS (SELECT gid, unnest(range(n_lat)) AS lat_idx, n_lon, n_steps FROM {params}),
+g2 AS (SELECT gid, lat_idx, unnest(range(n_lon)) AS lon_idx, n_steps FROM g1),
+grid AS (SELECT gid, lat_idx::INTEGER AS lat_idx, lon_idx::INTEGER AS lon_idx,
+                unnest(range(n_steps))::INTEGER AS t_idx FROM g2),
+fan AS (
+  SELECT c.gid, c.lat_idx + x.d AS lat_idx, c.lon_idx + y.d AS lon_idx, c.t_idx + z.d AS t_idx, c.point_count
+  FROM counts c, range(-1, 2) x(d), range(-1, 2) y(d), range(-1, 2) z(d)
+),
+nbr AS (SELECT gid, lat_idx, lon_idx, t_idx, sum(point_count)::BIGINT AS nbr_sum FROM fan GROUP BY ALL),
+cube AS (
+  SELECT gr.gid, gr.lat_idx, gr.lon_idx, gr.t_idx, coalesce(n.nbr_sum, 0) AS nbr_sum,
+    ((least(gr.lat_idx + 1, g.n_lat - 1) - greatest(gr.lat_idx - 1, 0) + 1)
+     * (least(gr.lon_idx + 1, g.n_lon - 1) - greatest(gr.lon_idx - 1, 0) + 1)
+     * (least(gr.t_idx + 1, g.n_steps - 1) - greatest(gr.t_idx - 1, 0) + 1)) AS w
+  FROM grid gr JOIN {params} g USING (gid) LEFT JOIN nbr n USING (gid, lat_idx, lon_idx, t_idx)
+),
+scored AS (
+  SELECT cube.*, CASE WHEN sqrt((s.n * w - w * w)::DOUBLE / (s.n - 1)) * s.stddev > 0
+    THEN (nbr_sum - s.mean * w) / (sqrt((s.n * w - w * w)::DOUBLE / (s.n - 1)) * s.stddev) END AS z_score
+  FROM cube JOIN stats2 s USING (gid)
+),
+ranked AS (
+  SELECT s.*, g.top_k, row_number() OVER (PARTITION BY s.gid ORDER BY z_score DESC, lat_idx, lon_idx, t_idx)::INTEGER AS rank
+  FROM scored s JOIN {params} g USING (gid) WHERE z_score IS NOT NULL
+)"""
+
+
+DISTINCT_PICKUPS = """
+pickups AS (
+  SELECT DISTINCT trip_id, pickup_ts AS ts, pickup_lat AS lat, pickup_lon AS lon FROM taxi_trips
+  WHERE pickup_ts IS NOT NULL AND pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL
+)"""
+
+VALID_PRESETS = """,
+params AS (
+  SELECT preset_id AS gid, lat_min, lat_max, lon_min, lon_max, cell_deg, time_axis, start_ts, n_steps,
+    d_lat::INTEGER AS n_lat, d_lon::INTEGER AS n_lon, top_k FROM pdims WHERE problem IS NULL
+)"""
+
+SQL.update({
+    "grid_dimensions": "WITH " + PRESET_DIMS + """
+SELECT preset_id, problem IS NULL AS valid, problem,
+  CASE WHEN problem IS NULL THEN d_lat::INTEGER END AS n_lat, CASE WHEN problem IS NULL THEN d_lon::INTEGER END AS n_lon,
+  CASE WHEN problem IS NULL THEN n_steps END AS n_t,
+  CASE WHEN problem IS NULL THEN d_lat * d_lon * n_steps END::BIGINT AS n_cells
+FROM pdims""",
+    "hotspots_all_presets": "WITH " + PRESET_DIMS + VALID_PRESETS + "," + DISTINCT_PICKUPS
+    + param_grid_scores("params", "pickups") + """
+SELECT gid AS preset_id, rank, lat_idx, lon_idx, t_idx, z_score FROM ranked WHERE rank <= top_k""",
+    "hourly_hotspots": "WITH " + PRESET_DIMS + VALID_PRESETS.replace("WHERE problem IS NULL",
+                                                                     "WHERE problem IS NULL AND preset_name = 'core_hourly'")
+    + "," + DISTINCT_PICKUPS + param_grid_scores("params", "pickups") + """
+SELECT r.rank, r.lat_idx, r.lon_idx, r.t_idx, p.start_ts + to_hours(r.t_idx) AS hour_start, r.z_score
+FROM ranked r JOIN params p USING (gid) WHERE r.rank <= r.top_k""",
+    "multiscale_hotspots": "WITH " + DISTINCT_PICKUPS + """,
+sizes AS (SELECT * FROM (VALUES (0.01e0, 40, 55), (0.02e0, 20, 28), (0.04e0, 10, 14)) v(cell_deg, n_lat, n_lon)),
+params AS (
+  SELECT cell_deg AS gid, 40.5e0 AS lat_min, 40.9e0 AS lat_max, -74.25e0 AS lon_min, -73.7e0 AS lon_max, cell_deg,
+    'day_of_month' AS time_axis, NULL::TIMESTAMP AS start_ts, 31 AS n_steps, n_lat, n_lon, 20 AS top_k FROM sizes
+)""" + param_grid_scores("params", "pickups") + """
+SELECT gid AS cell_deg, rank, lat_idx, lon_idx, t_idx, z_score FROM ranked WHERE rank <= top_k""",
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL."""
     return dict(SQL)
