@@ -493,6 +493,130 @@ SELECT gid AS cell_deg, rank, lat_idx, lon_idx, t_idx, z_score FROM ranked WHERE
 })
 
 
+
+PICKUP_CELL_EXPR = """least(floor((pickup_lat - 40.5e0) / 0.01e0), 39)::INTEGER AS lat_idx,
+    least(floor((pickup_lon - -74.25e0) / 0.01e0), 54)::INTEGER AS lon_idx,
+    (day(pickup_ts) - 1)::INTEGER AS t_idx"""
+PICKUP_INSIDE = ("pickup_lat >= 40.5e0 AND pickup_lat <= 40.9e0 AND pickup_lon >= -74.25e0 AND pickup_lon <= -73.7e0 "
+                 "AND NOT isnan(pickup_lat) AND NOT isnan(pickup_lon)")
+
+# The wide block of the custom-neighbourhood query: 2 cells in space and 1 day in time.
+WIDE_SCORES = (SCORES
+               .replace("range(-1, 2) x(d), range(-1, 2) y(d)", "range(-2, 3) x(d), range(-2, 3) y(d)")
+               .replace("least(g.lat_idx + 1, 39) - greatest(g.lat_idx - 1, 0)",
+                        "least(g.lat_idx + 2, 39) - greatest(g.lat_idx - 2, 0)")
+               .replace("least(g.lon_idx + 1, 54) - greatest(g.lon_idx - 1, 0)",
+                        "least(g.lon_idx + 2, 54) - greatest(g.lon_idx - 2, 0)"))
+
+DAY_PLANES = """,
+dstats AS (
+  SELECT d.i::INTEGER AS t_idx, coalesce(sum(c.point_count), 0) AS total,
+    coalesce(sum(c.point_count::HUGEINT * c.point_count), 0) AS sum_sq
+  FROM range(31) d(i) LEFT JOIN counts c ON c.t_idx = d.i GROUP BY ALL
+),
+dstats2 AS (SELECT *, total / 2200.0 AS mean, sqrt(greatest(sum_sq::DOUBLE / 2200 - (total / 2200.0) ** 2, 0)) AS sd
+            FROM dstats),
+plane AS (SELECT a.i::INTEGER AS lat_idx, b.i::INTEGER AS lon_idx, c.i::INTEGER AS t_idx
+          FROM range(40) a(i), range(55) b(i), range(31) c(i)),
+pfan AS (SELECT c.lat_idx + x.d AS lat_idx, c.lon_idx + y.d AS lon_idx, c.t_idx, c.point_count
+         FROM counts c, range(-1, 2) x(d), range(-1, 2) y(d)),
+pnbr AS (SELECT lat_idx, lon_idx, t_idx, sum(point_count)::BIGINT AS nbr_sum FROM pfan GROUP BY ALL),
+pcube AS (
+  SELECT p.lat_idx, p.lon_idx, p.t_idx,
+    ((least(p.lat_idx + 1, 39) - greatest(p.lat_idx - 1, 0) + 1)
+     * (least(p.lon_idx + 1, 54) - greatest(p.lon_idx - 1, 0) + 1))::INTEGER AS nbr_size,
+    coalesce(n.nbr_sum, 0)::BIGINT AS nbr_sum
+  FROM plane p LEFT JOIN pnbr n USING (lat_idx, lon_idx, t_idx)
+)"""
+
+MONTHLY_RANKED = ("WITH trips_src AS (SELECT *, date_trunc('month', pickup_ts)::DATE AS month FROM taxi_trips),"
+                  + _trip_points(extra="month, ") + grouped_scores(["month"], 40, 55, 31)
+                  + ", monthly AS (SELECT month, rank, lat_idx, lon_idx, t_idx, z_score FROM ranked WHERE rank <= 50)")
+
+
+def _matrix(value: str, source: str) -> str:
+    cols = ",\n  ".join(f"max(CASE WHEN lon_idx = {j} THEN {value} END) AS lon_{j}" for j in range(55))
+    return f"\nSELECT lat_idx,\n  {cols}\nFROM {source} GROUP BY lat_idx"
+
+
+SQL.update({
+    "custom_neighborhood_gi": "WITH " + LINE_CELLS + COUNTS + WIDE_SCORES
+    + "\nSELECT lat_idx, lon_idx, t_idx, nbr_size, nbr_sum, z_score FROM scored",
+    "daily_spatial_gi": "WITH " + LINE_CELLS + COUNTS + DAY_PLANES + """
+SELECT c.lat_idx, c.lon_idx, c.t_idx, c.nbr_size, c.nbr_sum,
+  CASE WHEN sqrt((2200 * c.nbr_size - c.nbr_size * c.nbr_size)::DOUBLE / 2199) * s.sd > 0
+       THEN (c.nbr_sum - s.mean * c.nbr_size) / (sqrt((2200 * c.nbr_size - c.nbr_size * c.nbr_size)::DOUBLE / 2199) * s.sd)
+  END AS z_score
+FROM pcube c JOIN dstats2 s USING (t_idx)""",
+    "sparse_hotspots": "WITH " + ONE_GROUP + _trip_points(extra="g, ")
+    + grouped_scores(["g"], 40, 55, 181,
+                     "floor(date_diff('microsecond', TIMESTAMP '2015-01-01 00:00:00', ts) / 86400000000.0)") + """,
+cand AS (
+  SELECT lat_idx, lon_idx, t_idx, z_score,
+    row_number() OVER (ORDER BY z_score DESC, lat_idx, lon_idx, t_idx)::INTEGER AS rank
+  FROM scored WHERE nbr_sum > 0 AND z_score IS NOT NULL
+),
+top AS (SELECT * FROM cand WHERE rank <= 50)
+SELECT rank, lat_idx, lon_idx, t_idx, z_score,
+  (SELECT count(*) = 50 AND min(z_score) >= 0 FROM top) AS exact FROM top""",
+    "hotspot_churn": MONTHLY_RANKED + """,
+m1 AS (SELECT lat_idx, lon_idx, t_idx, rank AS rank_m1 FROM monthly WHERE month = DATE '2015-01-01'),
+m2 AS (SELECT lat_idx, lon_idx, t_idx, rank AS rank_m2 FROM monthly WHERE month = DATE '2015-02-01')
+SELECT lat_idx, lon_idx, t_idx,
+  CASE WHEN rank_m1 IS NOT NULL AND rank_m2 IS NOT NULL THEN 'stayed' WHEN rank_m2 IS NOT NULL THEN 'entered'
+       ELSE 'left' END AS status, rank_m1, rank_m2
+FROM m1 FULL JOIN m2 USING (lat_idx, lon_idx, t_idx)""",
+    "hotspot_persistence": MONTHLY_RANKED + """
+SELECT lat_idx, lon_idx, count(DISTINCT month)::INTEGER AS months_hot, count(DISTINCT (month, t_idx))::INTEGER AS days_hot,
+  max(z_score) AS best_z, min(month) AS first_month
+FROM monthly GROUP BY lat_idx, lon_idx""",
+    "hotspot_day_profile": LINE_SCORES + """,
+top AS (
+  SELECT lat_idx, lon_idx, t_idx, row_number() OVER (ORDER BY z_score DESC, lat_idx, lon_idx, t_idx)::INTEGER AS rank
+  FROM scored WHERE z_score IS NOT NULL ORDER BY z_score DESC, lat_idx, lon_idx, t_idx LIMIT 50
+),
+locs AS (SELECT lat_idx, lon_idx, min(rank)::INTEGER AS best_rank FROM top GROUP BY ALL)
+SELECT l.lat_idx, l.lon_idx, d.i::INTEGER AS t_idx, c.point_count, t.rank IS NOT NULL AS is_hot, l.best_rank
+FROM locs l, range(31) d(i)
+JOIN cube c ON c.lat_idx = l.lat_idx AND c.lon_idx = l.lon_idx AND c.t_idx = d.i
+LEFT JOIN top t ON t.lat_idx = l.lat_idx AND t.lon_idx = l.lon_idx AND t.t_idx = d.i""",
+    "count_slice_matrix": LINE_SCORES + ", plane AS (SELECT * FROM cube WHERE t_idx = 0)" + _matrix("point_count", "plane"),
+    "score_slice_matrix": LINE_SCORES + ", plane AS (SELECT *, round(z_score, 2) AS z2 FROM scored WHERE t_idx = 14)"
+    + _matrix("z2", "plane"),
+    "ingest_trip_lines": "WITH " + PARSED_LINES + """
+SELECT line_id, source_file, ts AS pickup_ts, lon AS pickup_lon, lat AS pickup_lat, ts::DATE AS pickup_date FROM good""",
+    "stream_threshold_alerts": "WITH " + LINE_CELLS.replace("pts AS (SELECT line_id, ts,", "pts AS (SELECT line_id, ts, received_at,") + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY lat_idx, lon_idx, t_idx ORDER BY received_at, line_id) AS n FROM pts
+)
+SELECT lat_idx, lon_idx, t_idx, line_id AS alert_line_id, received_at AS alerted_at FROM numbered WHERE n = 20""",
+    "correction_count_delta": "WITH " + MERGED_TRIPS + f""",
+before AS (
+  SELECT DISTINCT trip_id, {PICKUP_CELL_EXPR}
+  FROM taxi_trips WHERE pickup_ts IS NOT NULL AND pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL
+    AND {PICKUP_INSIDE}
+),
+after AS (
+  SELECT DISTINCT trip_id, {PICKUP_CELL_EXPR}
+  FROM merged WHERE pickup_ts IS NOT NULL AND pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL
+    AND {PICKUP_INSIDE}
+),
+moved AS (
+  SELECT b.lat_idx AS b_lat, b.lon_idx AS b_lon, b.t_idx AS b_t, a.lat_idx AS a_lat, a.lon_idx AS a_lon, a.t_idx AS a_t
+  FROM before b FULL JOIN after a USING (trip_id)
+  WHERE b.lat_idx IS DISTINCT FROM a.lat_idx OR b.lon_idx IS DISTINCT FROM a.lon_idx OR b.t_idx IS DISTINCT FROM a.t_idx
+),
+moves AS (
+  SELECT b_lat AS lat_idx, b_lon AS lon_idx, b_t AS t_idx, 1 AS removed, 0 AS added FROM moved WHERE b_lat IS NOT NULL
+  UNION ALL
+  SELECT a_lat, a_lon, a_t, 0, 1 FROM moved WHERE a_lat IS NOT NULL
+)
+SELECT lat_idx, lon_idx, t_idx, sum(removed)::BIGINT AS removed, sum(added)::BIGINT AS added,
+  (sum(added) - sum(removed))::BIGINT AS delta
+FROM moves GROUP BY ALL""",
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL."""
     return dict(SQL)
