@@ -284,6 +284,10 @@ def adaptive_grid_hotspots(spark, tables):
     return advanced.adaptive_grid_hotspots(_trips(spark, tables))
 
 
+def hotspot_trends(spark, tables):
+    return advanced.hotspot_trends(_trips(spark, tables))
+
+
 def sampled_hotspots(spark, tables):
     return advanced.sampled_hotspots(_lines(spark, tables))
 

@@ -230,3 +230,22 @@ def test_regions_summarise_clusters(spark, sf001):
         assert g["cells"] == r["cluster_size"] and g["points"] == r["cluster_points"]
         assert g["lat_min_idx"] <= r["lat_idx"] <= g["lat_max_idx"] and g["first_t_idx"] <= r["t_idx"] <= g["last_t_idx"]
         assert r["z_score"] <= g["peak_z"]
+
+
+def test_trends_match_numpy(trips):
+    from hotcube.grid import elapsed_days_grid
+    from hotcube.operators.gistar import score_cube
+    from hotcube.plans.hotspots import trip_counts
+    grid = elapsed_days_grid()
+    trends = {(r["lat_idx"], r["lon_idx"]): r for r in advanced.hotspot_trends(trips).collect()}
+    assert len(trends) == 40 * 55
+    busiest = max(trends.values(), key=lambda r: r["days_hot"])
+    cell = (busiest["lat_idx"], busiest["lon_idx"])
+    z = {r["t_idx"]: r["z_score"] for r in score_cube(trip_counts(trips, grid), grid.shape)
+         .where((F.col("lat_idx") == cell[0]) & (F.col("lon_idx") == cell[1])).collect()}
+    t = np.array(sorted(z))
+    y = np.array([z[i] for i in t])
+    assert trends[cell]["slope"] == pytest.approx(np.polyfit(t, y, 1)[0], rel=1e-6, abs=1e-9)
+    assert trends[cell]["days_hot"] == int((y >= 1.96).sum())
+    assert {r["pattern"] for r in trends.values()} <= {"never_hot", "new", "intensifying", "diminishing",
+                                                       "persistent", "sporadic"}
