@@ -22,7 +22,7 @@ from hotcube.operators.gistar import exact_top_k, score_cube, top_k
 from hotcube.operators.points import label_cells
 from hotcube.plans.hotspots import (HOTSPOT_COLUMNS, ranked_hotspots, score_grid,
                                     trip_counts)
-from hotcube.plans.multigrid import grid_dims_frame, multi_grid_cells
+from hotcube.plans.multigrid import distinct_points_in_any_grid, grid_dims_frame, multi_grid_cells
 from hotcube.sources.trips import trip_points
 
 log = logging.getLogger(__name__)
@@ -240,8 +240,8 @@ def hotspot_persistence(monthly: DataFrame) -> DataFrame:
 def multiscale_hotspots(trips: DataFrame, sizes=(0.01, 0.02, 0.04), k: int = 20,
                         base: GridSpec = DEFAULT_GRID) -> DataFrame:
     grids = {float(c): base.with_(cell_deg=c, name=f"cell_{c}") for c in sizes}
-    points = trip_points(trips)
-    cells = multi_grid_cells(points, grids, "cell_deg", "double").dropDuplicates(["cell_deg", "trip_id"])
+    points = distinct_points_in_any_grid(trip_points(trips), grids)
+    cells = multi_grid_cells(points, grids, "cell_deg", "double")
     counts = cell_counts(cells, keys=["cell_deg"])
     dims = grid_dims_frame(trips.sparkSession, grids, "cell_deg", "double")
     top = exact_top_k(counts, dims, keys=["cell_deg"], k=k)
@@ -301,7 +301,7 @@ def hotspots_all_presets(trips: DataFrame, presets: DataFrame) -> DataFrame:
     if not grids:
         return dims.select("preset_id", F.lit(1).alias("rank"), *[F.lit(0).alias(c) for c in CELL],
                            F.lit(0.0).alias("z_score")).where(F.lit(False))
-    cells = multi_grid_cells(trip_points(trips), grids, "preset_id").dropDuplicates(["preset_id", "trip_id"])
+    cells = multi_grid_cells(distinct_points_in_any_grid(trip_points(trips), grids), grids, "preset_id")
     counts = cell_counts(cells, keys=["preset_id"])
     top = exact_top_k(counts, dims, keys=["preset_id"], k="top_k")
     return top.select("preset_id", F.col("rank").cast("int"), *CELL, "z_score")

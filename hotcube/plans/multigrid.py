@@ -49,6 +49,20 @@ def multi_grid_cells(points: DataFrame, grids: dict, key: str, key_type: str = "
             .select(key, *keep, "lat_idx", "lon_idx", F.col("t_idx").cast("int")))
 
 
+def distinct_points_in_any_grid(points: DataFrame, grids: dict) -> DataFrame:
+    """Points inside at least one grid's box, each trip_id once.
+
+    The box test is a disjunction of literal ranges that reaches the scan; the
+    de-duplication then shuffles each trip once, before it is expanded into
+    one row per grid.
+    """
+    inside = None
+    for g in grids.values():
+        box = C.inside_box("lat", "lon", F.lit(g.lat_min), F.lit(g.lat_max), F.lit(g.lon_min), F.lit(g.lon_max))
+        inside = box if inside is None else inside | box
+    return points.where(inside).dropDuplicates(["trip_id"])
+
+
 def grid_dims_frame(spark: SparkSession, grids: dict, key: str, key_type: str = "int") -> DataFrame:
     """``key, n_lat, n_lon, n_t, top_k`` for each grid (a handful of literal rows)."""
     schema = T.StructType([
