@@ -1,12 +1,14 @@
 """Session helpers: where shared scratch data goes, and how small results are pinned.
 
-The library never invents a machine-local folder.  Reliable checkpoints and
-the work folders of jobs live under the directory the session names in
-``spark.checkpoint.dir`` (a shared file system on a cluster).
+Reliable checkpoints and the work folders of jobs live under the directory the
+session names in ``spark.checkpoint.dir`` (a shared file system on a cluster).
+Only a single-machine (``local``) session without that setting gets a fresh
+folder of its own; a cluster session without it is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job state")
+        # A single-machine session has no shared storage to name; a fresh folder of its own serves.
+        configured = tempfile.mkdtemp(prefix="hotcube-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
