@@ -120,7 +120,9 @@ def copies_of_trips(trips: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     others = [c for c in trips.columns if c != "trip_id"]
     per_trip = trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in others])
     chunks = per_trip.select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(_n - 1) div {chunk}"))).alias("_chunk"))
-    spread = chunks.repartition("trip_id", "_chunk")
+    # Only trips with more copies than one chunk are moved; the rest are expanded where they are.
+    big = F.col("_n") > chunk
+    spread = chunks.where(big).repartition("trip_id", "_chunk").unionByName(chunks.where(~big))
     size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)
     rows = spread.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i"))
     return rows.select("trip_id", *others, (F.col("_chunk") * chunk + F.col("_i")).alias("copy_no"))
