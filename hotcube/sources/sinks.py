@@ -1,7 +1,8 @@
 """Writing ranked hot spots as one headerless CSV file.
 
-The hot spots are at most k rows, so they are brought into one task by a
-``coalesce(1)`` after the top-k (a bounded set), written next to the target,
+The hot spots are at most k rows, so they are moved into one task by a
+``repartition(1)`` after the top-k (a bounded set; the shuffle boundary keeps
+the stages before it parallel), written next to the target,
 and the single part file is renamed onto the target path, replacing any
 earlier file.  Doubles are written by Spark's CSV writer with Java's
 round-trip formatting, so each score reads back as the same double.
@@ -31,7 +32,7 @@ def write_hotspots(hot: DataFrame, path: str) -> str:
     spark = hot.sparkSession
     target, fs = _fs(spark, path)
     staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
-    (hot.coalesce(1).sortWithinPartitions("rank").select(*CSV_COLUMNS)
+    (hot.repartition(1).sortWithinPartitions("rank").select(*CSV_COLUMNS)
         .write.mode("overwrite").option("header", "false").csv(staging))
     stage_path, _ = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
