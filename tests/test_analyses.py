@@ -249,3 +249,16 @@ def test_trends_match_numpy(trips):
     assert trends[cell]["days_hot"] == int((y >= 1.96).sum())
     assert {r["pattern"] for r in trends.values()} <= {"never_hot", "new", "intensifying", "diminishing",
                                                        "persistent", "sporadic"}
+
+
+def test_random_positions_are_permutations(spark):
+    out = advanced.random_positions(spark, 1000, 7, seed=3, rows_per_task=600)
+    rows = out.collect()
+    by_r = {}
+    for r in rows:
+        by_r.setdefault(r["r"], []).append((r["cell"], r["pos"]))
+    assert sorted(by_r) == list(range(7))
+    for pairs in by_r.values():
+        assert sorted(c for c, _ in pairs) == list(range(1000))
+        assert sorted(p for _, p in pairs) == list(range(1000))
+    assert [p for _, p in sorted(by_r[0])] != [p for _, p in sorted(by_r[1])]
