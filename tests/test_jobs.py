@@ -115,6 +115,7 @@ def test_score_cube_round_trip(spark, sf001, scratch):
 
 
 def test_corrections_apply_in_order(spark):
+    # Made-up trips and corrections: repeated rows, mixed-case actions, a delete, an unknown trip.
     trips = spark.createDataFrame(
         [(1, 1, "2015-01-05 10:00:00", 40.75, -73.98, 1), (1, 1, "2015-01-05 10:00:00", 40.75, -73.98, 1),
          (2, 2, "2015-01-06 10:00:00", 40.70, -73.90, 2), (3, 1, "2015-01-07 10:00:00", 40.60, -73.80, 3)],
