@@ -617,6 +617,27 @@ FROM moves GROUP BY ALL""",
 })
 
 
+SQL["hotspot_trends"] = ("WITH " + ONE_GROUP + _trip_points(extra="g, ")
+                         + grouped_scores(["g"], 40, 55, 181,
+                                          "floor(date_diff('microsecond', TIMESTAMP '2015-01-01 00:00:00', ts)"
+                                          " / 86400000000.0)") + """,
+per AS (
+  SELECT lat_idx, lon_idx, count(*) AS n, count(*) FILTER (WHERE z_score >= 1.96)::INTEGER AS days_hot,
+    avg(z_score) AS mean_z, regr_slope(z_score, t_idx) AS slope, corr(z_score, t_idx) AS corr,
+    max(z_score) FILTER (WHERE t_idx = 180) AS last_z,
+    count(*) FILTER (WHERE z_score >= 1.96 AND t_idx < 180) AS hot_before_last
+  FROM scored WHERE z_score IS NOT NULL GROUP BY lat_idx, lon_idx
+)
+SELECT lat_idx, lon_idx, days_hot, mean_z, slope, corr,
+  CASE WHEN days_hot = 0 THEN 'never_hot'
+       WHEN last_z >= 1.96 AND hot_before_last = 0 THEN 'new'
+       WHEN days_hot / n >= 0.1 AND corr >= 0.5 THEN 'intensifying'
+       WHEN days_hot / n >= 0.1 AND corr <= -0.5 THEN 'diminishing'
+       WHEN days_hot / n >= 0.9 THEN 'persistent'
+       ELSE 'sporadic' END AS pattern
+FROM per""")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL."""
     return dict(SQL)
