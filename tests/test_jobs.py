@@ -171,3 +171,15 @@ def test_event_hotspot_file_first_line(spark, sf001, scratch):
     write_hotspots(event_hotspots(spark.read.parquet(f"{sf001}/events.parquet")), path)
     first = open(path).readline().strip().split(",")
     assert first[:3] == ["4075", "-7399", "16"] and round(float(first[3]), 6) == 56.412069
+
+
+def test_text_feed_gives_same_hotspots_as_line_table(spark, sf001, scratch):
+    lines = _lines(spark, sf001)
+    feed = f"{scratch}/feed"
+    lines.select("source_file", "line").write.partitionBy("source_file").text(feed)
+    from_text = jobs.run_hotspots_job(spark, feed, f"{scratch}/t.csv", f"{scratch}/t_rej")
+    from_table = jobs.run_hotspots_job(spark, f"{sf001}/trip_lines.parquet", f"{scratch}/p.csv", f"{scratch}/p_rej",
+                                       input_format="parquet")
+    assert _sorted(from_text) == _sorted(from_table)
+    assert CommittedTable(spark, f"{scratch}/t_rej").read().count() == \
+        CommittedTable(spark, f"{scratch}/p_rej").read().count()
