@@ -1,15 +1,15 @@
 """Composed hot-spot analyses: points in, scored cubes and ranked hot spots out.
 
-All functions are pure ``DataFrame → DataFrame`` compositions; nothing is
+All functions are ``DataFrame → DataFrame`` compositions; nothing is
 collected.  The shape of every plan is::
 
-    points → clip → bin → count (shuffle 1, partial + final aggregate)
-           ├→ sums of x and x² (one row per grid) ─────────────── scalar / join ─┐
+    points → clip → bin → count (shuffle 1, partial + final aggregate) → checkpoint
+           ├→ sums of x and x² (one row per grid) ───────────────── broadcast ─┐
            └→ fan-out to block cells ∪ one zero row per grid cell → sum (shuffle 2) ┴→ z → top-k
 
-Both consumers of the counts read the same exchange, and every stage after
-the first works on at most (block size × occupied cells + grid cells) rows,
-however large the input.
+Both consumers read the checkpointed counts (at most one row per grid cell),
+so the input is scanned once, and every stage after the first works on at
+most (block size × occupied cells + grid cells) rows, however large the input.
 """
 
 from __future__ import annotations
