@@ -183,3 +183,32 @@ def test_text_feed_gives_same_hotspots_as_line_table(spark, sf001, scratch):
     assert _sorted(from_text) == _sorted(from_table)
     assert CommittedTable(spark, f"{scratch}/t_rej").read().count() == \
         CommittedTable(spark, f"{scratch}/p_rej").read().count()
+
+
+def test_stored_cube_is_partitioned_by_day(spark, sf001, scratch):
+    root = f"{scratch}/cube"
+    jobs.write_score_cube(line_counts(_lines(spark, sf001)), root)
+    table = CommittedTable(spark, root)
+    days = sorted(p for p in os.listdir(table.data_path(table.latest())) if p.startswith("t_idx="))
+    assert len(days) == 31
+
+
+def test_validation_job_writes_clean_and_quarantine(spark, sf001, scratch):
+    trips = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    checked = jobs.validate_trips_job(trips, f"{scratch}/clean", f"{scratch}/quarantine")
+    clean = CommittedTable(spark, f"{scratch}/clean").read()
+    quarantine = CommittedTable(spark, f"{scratch}/quarantine").read()
+    assert clean.count() + quarantine.count() == trips.count() == checked.count()
+    assert clean.select("trip_id").distinct().count() == clean.count()
+    assert quarantine.where(F.col("valid") & ~F.col("duplicate")).count() == 0
+    assert set(clean.columns) == set(trips.columns)
+
+
+def test_merge_job_reports_unknown_trips(spark, sf001, scratch):
+    trips = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    corrections = spark.read.parquet(f"{sf001}/trip_corrections.parquet")
+    merged, unknown = jobs.merge_corrections_job(trips, corrections, f"{scratch}/trips")
+    want = corrections.join(trips.select("trip_id").distinct(), "trip_id", "left_anti").count()
+    assert unknown == want > 0
+    assert CommittedTable(spark, f"{scratch}/trips").metadata()["unknown_trip_corrections"] == want
+    assert merged.count() == merged.select("trip_id").distinct().count()
