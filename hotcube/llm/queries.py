@@ -6,11 +6,16 @@ or conversation) with digests of what the operator produced.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotcube.llm.decontamination import benchmark_hits, hit_words
 from hotcube.llm.exact import exact_copies
 from hotcube.llm.language import detected_language, fit_language_models
+from hotcube.llm.packing import pack
+from hotcube.llm.private import KINDS, personal_data
 from hotcube.llm.simhash import near_copies
 
 
@@ -41,3 +46,31 @@ def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
     found = near_copies(read(spark, sf_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plain and disguised personal data in every document: counts, a digest of the plain spans, and all spans."""
+    found = read(spark, sf_dir, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
+    return found.select("doc_id", *(f"found.n_{kind}" for kind in KINDS),
+                        F.sha2("found.plain", 256).alias("base_sha256"), "found.spans",
+                        *(f"found.hidden_{kind}" for kind in KINDS))
+
+
+def document_benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    hits = benchmark_hits(F.col("text"), read(spark, sf_dir, "benchmark"))
+    found = read(spark, sf_dir, "documents").select("doc_id", hits.alias("found"))
+    return found.select(
+        "doc_id", "found.n_words", hit_words(F.col("found")).alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.size("found.items") > 0).alias("contaminated"))
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file that documents are packed with, in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every token of every document lies in training sequences of 4096 tokens."""
+    return pack(read(spark, sf_dir, "documents"), word_tokenizer(), end_id=2).pieces
