@@ -15,6 +15,7 @@ from hotcube.llm.decontamination import benchmark_hits, hit_words
 from hotcube.llm.exact import exact_copies
 from hotcube.llm.language import detected_language, fit_language_models
 from hotcube.llm.packing import pack
+from hotcube.llm.passages import shared_passages
 from hotcube.llm.private import KINDS, personal_data
 from hotcube.llm.simhash import near_copies
 
@@ -74,3 +75,13 @@ def word_tokenizer() -> str:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every token of every document lies in training sequences of 4096 tokens."""
     return pack(read(spark, sf_dir, "documents"), word_tokenizer(), end_id=2).pieces
+
+
+def document_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, also with small changes."""
+    return shared_passages(read(spark, sf_dir, "documents"))
+
+
+def byte_ranks() -> str:
+    """The rank file that tokens are counted with, in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
