@@ -16,8 +16,8 @@ Conversations are put in order by digests of their turns; texts stay in rows of
 their own and are streamed, so a conversation may have any number of turns.
 
 Edge cases: a null role or text is empty.  Turns are ordered by number, then by
-role and text, and repeated rows are repeated turns.  A null conversation id is
-one conversation.
+role and text; those without a number come last.  Repeated rows are repeated
+turns.  A null conversation id is one conversation.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def prefix_trees(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     kind = turns.schema[conv_id].dataType.simpleString()
     plain = turns.select(F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
                          F.coalesce(text, F.lit("")).alias("text"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     digest = F.substring(F.sha2(F.concat(F.length("role").cast("string"), F.lit(" "), "role", "text"), 256), 1, DIGEST)
     rows = stored(plain.withColumn("at", F.row_number().over(order).cast("long") - 1).withColumn("digest", digest), "turns")
     # A conversation is known by one text from here on, so that a missing id is a key like any other.

@@ -25,6 +25,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -35,13 +36,15 @@ from hotcube.llm.scratch import stored
 
 LENGTH = 4096
 #: Steps in which the linear program measures lengths, per sequence.
-STEPS = 512
+STEPS = 256
 #: Padding, as a share of all tokens, above which documents are cut into shorter pieces.
 PADDING = 0.01
 #: Documents are never cut into pieces shorter than this part of a sequence to save padding.
 SHORTEST_CUT = 16
-#: The linear program stops when its answer is proven to be this close to the best.
-CLOSE = 1e-3
+#: The linear program stops when its answer is proven to be this close to the best, or when so many more patterns
+#: have not brought it closer by as much.
+CLOSE = 2e-3
+PATIENCE = 300
 #: Rows that are ranked in one group.
 RANKED_TOGETHER = 50_000
 #: Encoded words that a task remembers.
@@ -141,9 +144,13 @@ def _solve(sizes: np.ndarray, wanted: np.ndarray, room: int) -> list[tuple[np.nd
     """Patterns and how often to use them, in fractions, by column generation."""
     m = len(sizes)
     columns, costs = np.diag((room // sizes).astype(float)), np.ones(m)
-    inverse = np.linalg.inv(columns)
-    for turn in range(1, 40 * m):
+    inverse, earlier = np.linalg.inv(columns), np.inf
+    for turn in count(1):
         used = np.maximum(inverse @ wanted, 0)
+        if turn % PATIENCE == 0:
+            if costs @ used > earlier * (1 - CLOSE):
+                break
+            earlier = costs @ used
         prices = costs @ inverse
         if prices.min() < -1e-9:  # a length is covered more often than wanted, and that is worth something
             new, cost = np.zeros(m), 0.0

@@ -34,7 +34,7 @@ LEAST_SIMILARITY = 0.8
 #: Seeds that partners must share.
 LEAST_SEEDS = 2
 #: What a skipped word costs, if a shared seed counts 1.
-GAP_COST = 0.05
+GAP_COST = 0.02
 #: Words beside a chain into which a passage may reach: no seed need lie in so few.
 BESIDE = SEED_WORDS + WINDOW + 7
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)

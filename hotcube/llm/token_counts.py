@@ -150,9 +150,9 @@ def recounted(text: Column, kept: Column, edits: Column, ranks: str) -> Column:
                 tree = SegmentTree(cut, list(map(int, tokens)), lambda t: len(encode(t)))
                 before = tree.tokens[1]
                 for edit in edited if edited is not None else ():
-                    if edit is not None and edit["start"] is not None:
-                        end = edit["start"] if edit["end"] is None else edit["end"]
-                        tree.replace(edit["start"], end, edit["text"] or "")
+                    if edit is not None and pd.notna(edit["start"]):
+                        end = edit["start"] if pd.isna(edit["end"]) else edit["end"]
+                        tree.replace(int(edit["start"]), int(end), edit["text"] or "")
                 rows.append((before, tree.tokens[1], tree.chars[1], tree.encoded))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_tokens_after", "n_chars_after", "n_chars_encoded"])
 
