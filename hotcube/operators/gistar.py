@@ -84,12 +84,13 @@ def rank_order(ascending: bool = False, z: str = "z_score") -> list[Column]:
 
 
 def top_k(scores: DataFrame, k: int | str = 50, keys=(), ascending: bool = False,
-          z: str = "z_score") -> DataFrame:
+          z: str = "z_score", largest_k: int | None = None) -> DataFrame:
     """The ``k`` highest (or lowest) non-null scores, ``rank`` from 1, ties in cell order.
 
     Without ``keys`` this plans as one ``TakeOrderedAndProject``; with keys it is a
     row number per group, which Spark limits per group before the shuffle when
-    ``k`` is a literal.  ``k`` may name a per-row column (a per-group limit).
+    ``k`` is a literal.  ``k`` may name a per-row column (a per-group limit); ``largest_k`` then
+    gives Spark the literal bound.
     """
     keys = list(keys)
     order = rank_order(ascending, z)
@@ -98,8 +99,11 @@ def top_k(scores: DataFrame, k: int | str = 50, keys=(), ascending: bool = False
         top = scored.orderBy(*order).limit(int(k))
         return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    limit = F.col(k) if isinstance(k, str) else F.lit(int(k))
-    return ranked.where(F.col("rank") <= limit)
+    if not isinstance(k, str):
+        return ranked.where(F.col("rank") <= int(k))
+    if largest_k is not None:
+        ranked = ranked.where(F.col("rank") <= int(largest_k))
+    return ranked.where(F.col("rank") <= F.col(k))
 
 
 def exact_top_k(counts: DataFrame, dims, keys=(), k: int | str = 50) -> DataFrame:
@@ -116,10 +120,12 @@ def exact_top_k(counts: DataFrame, dims, keys=(), k: int | str = 50) -> DataFram
     keys = list(keys)
     counts = materialize(counts)
     sparse = score_cube(counts, dims, keys, dense=False)
+    largest_k = None
     if isinstance(k, str):
         limits = dims.select(*keys, k)
+        largest_k = limits.agg(F.max(k)).first()[0]
         sparse = sparse.join(F.broadcast(limits), keys)
-    top = materialize(top_k(sparse, k, keys))
+    top = materialize(top_k(sparse, k, keys, largest_k=largest_k))
     need = F.col(k) if isinstance(k, str) else F.lit(int(k))
     if not keys:
         check = top.agg(F.count(F.lit(1)).alias("n"), F.min("z_score").alias("low")).first()
@@ -142,4 +148,4 @@ def exact_top_k(counts: DataFrame, dims, keys=(), k: int | str = 50) -> DataFram
     if isinstance(k, str):
         dense = dense.join(F.broadcast(dims.select(*keys, k)), keys)
     kept = top.join(F.broadcast(redo_keys), keys, "left_anti")
-    return kept.unionByName(top_k(dense, k, keys), allowMissingColumns=True)
+    return kept.unionByName(top_k(dense, k, keys, largest_k=largest_k), allowMissingColumns=True)

@@ -105,27 +105,25 @@ def coordinate_quality(trips: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataF
         *[F.count(F.when(F.col("cls") == c, 1)).alias(c) for c in classes])
 
 
-COPY_CHUNK = 1_000_000
+#: Copies of a trip that are written out together.
+COPIES_TOGETHER = 1000
 
 
-def copies_of_trips(trips: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
-    """Each distinct trip once with its number of copies, re-expanded to one row per copy.
+def copies_of_trips(trips: DataFrame) -> DataFrame:
+    """Every row, numbered among its copies: the first row of each trip has ``copy_no`` 1.
 
-    Copies of a trip are identical, so one aggregate per trip_id (with a
-    map-side partial step, so even a trip delivered millions of times costs
-    one row per task) keeps its values and counts them.  The copies are then
-    regenerated in chunks of at most ``chunk`` rows spread over tasks; the
-    first row of each trip has ``copy_no`` 1.
+    Copies of a trip are identical, so they are counted by one aggregate over
+    all columns (with a map-side partial step, so even a trip delivered millions
+    of times costs one row per task).  Further copies are then written out again,
+    in groups that are spread over tasks.
     """
-    others = [c for c in trips.columns if c != "trip_id"]
-    per_trip = trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in others])
-    chunks = per_trip.select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(_n - 1) div {chunk}"))).alias("_chunk"))
-    # Only trips with more copies than one chunk are moved; the rest are expanded where they are.
-    big = F.col("_n") > chunk
-    spread = chunks.where(big).repartition("trip_id", "_chunk").unionByName(chunks.where(~big))
-    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)
-    rows = spread.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i"))
-    return rows.select("trip_id", *others, (F.col("_chunk") * chunk + F.col("_i")).alias("copy_no"))
+    columns = trips.columns
+    per_trip = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = F.sequence(F.lit(0), F.expr(f"(_n - 2) div {COPIES_TOGETHER}"))
+    further = per_trip.where("_n > 1").select("*", F.explode(groups).alias("_group")).repartition("trip_id", "_group")
+    first = F.col("_group") * COPIES_TOGETHER + 2
+    numbers = F.explode(F.sequence(first, F.least(F.col("_n"), first + (COPIES_TOGETHER - 1)))).alias("copy_no")
+    return per_trip.select(*columns, F.lit(1).cast("long").alias("copy_no")).unionByName(further.select(*columns, numbers))
 
 
 def validate_trips(trips: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:

@@ -251,7 +251,7 @@ def multiscale_hotspots(trips: DataFrame, sizes=(0.01, 0.02, 0.04), k: int = 20,
 # ---------------------------------------------------------------- grid presets
 
 def _exact_ceil_div(a, b):
-    q0 = F.floor(a / b)
+    q0 = F.floor(a / b).cast("decimal(10,0)")  # few enough digits for an exact product
     q1 = F.when(a - q0 * b < 0, q0 - 1).otherwise(q0)
     return q1 + F.when(a - q1 * b > 0, 1).otherwise(0)
 
@@ -259,7 +259,7 @@ def _exact_ceil_div(a, b):
 def grid_dimensions(presets: DataFrame) -> DataFrame:
     """Validate each preset and derive its axis sizes in exact decimal arithmetic."""
     def dec(c):
-        return F.col(c).cast("string").cast("decimal(30,12)")
+        return F.col(c).cast("string").cast("decimal(22,18)")
     axis = F.col("time_axis")
     problem = (F.when(~(F.col("lat_min") < F.col("lat_max")), "lat_box")
                 .when(~(F.col("lon_min") < F.col("lon_max")), "lon_box")

@@ -24,7 +24,7 @@ from hotcube.operators.points import clip_envelope as clip_of
 from hotcube.operators.points import label_cells as label_of
 from hotcube.plans import advanced, analyses as an, jobs
 from hotcube.plans import hotspots as hs
-from hotcube.session import work_dir
+from hotcube.session import materialize, work_dir
 from hotcube.sources import lines as src
 from hotcube.sources.sinks import read_hotspots
 from hotcube.sources.sinks import write_hotspots as write_hotspots_file
@@ -153,7 +153,7 @@ def hotspot_day_profile(spark, tables):
 
 
 def busiest_cells(spark, tables):
-    counts = _line_counts(spark, tables)
+    counts = materialize(_line_counts(spark, tables))
     return an.busiest_cells(counts, hs.ranked_hotspots(counts))
 
 
@@ -174,7 +174,7 @@ def score_slice_matrix(spark, tables):
 
 
 def cell_count_histogram(spark, tables):
-    return an.cell_count_histogram(_line_counts(spark, tables))
+    return an.cell_count_histogram(materialize(_line_counts(spark, tables)))
 
 
 def occupied_cells_per_day(spark, tables):
@@ -375,9 +375,9 @@ def upsert_cell_counts(spark, tables):
     """Start from an empty table and merge the lines file by file."""
     lines = _lines(spark, tables)
     root = work_dir(spark, "upsert")
-    stored = None
+    stored, counts = None, jobs.counts_by_file(lines)
     for name in jobs.file_order(lines):
-        stored = jobs.upsert_cell_counts(lines.where(F.col("source_file") == name), root)
+        stored = jobs.upsert_counts(counts.where(F.col("source_file") == name).drop("source_file"), root)
     if stored is None:
         return spark.createDataFrame([], jobs.COUNT_SCHEMA)
     return stored.select(*jobs.COUNT_COLUMNS)

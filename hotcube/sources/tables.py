@@ -2,14 +2,14 @@
 
 A committed table is a folder of numbered versions::
 
-    root/v=00000001/...      data written by Spark (one Parquet folder)
-    root/_commits/00000001   commit marker, created only after the data is complete
-
-A writer writes the next version's data, then creates its marker with
-``overwrite = false``, which is atomic and makes concurrent writers of the same
-version fail instead of interleaving.  Readers take the highest committed
-version, so a job that dies mid-write leaves the previous version in force and
-its partial folder is simply rewritten by the next attempt.  The marker holds
+    root/data/00000001-4f1c.../   data written by Spark, in a folder of this attempt's own
+    root/_commits/00000001        commit marker: names the data folder and describes the version
+
+A marker is written whole under a temporary name and then renamed, which fails
+if the version exists.  So a marker either is complete or is not there, and of
+two writers that build on the same version one fails, without having touched
+the other's data.  Readers take the highest committed version; a job that dies
+before its rename leaves the previous version in force.  The marker also holds
 a small JSON document (for example the source files or stream batch a version
 includes), which lets resumable jobs skip work that is already committed.
 """
@@ -17,6 +17,7 @@ includes), which lets resumable jobs skip work that is already committed.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,20 +25,21 @@ MARKERS = "_commits"
 
 
 class CommittedTable:
+    """One writer's or reader's view of a table; it commits on top of the version it last read."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._base: int | None = None
+        self._jvm = spark.sparkContext._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(self._conf)
 
     # -- versions
     def _marker(self, version: int):
         return self._Path(f"{self.root}/{MARKERS}/{version:08d}")
 
-    def data_path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
     def versions(self) -> list[int]:
         folder = self._Path(f"{self.root}/{MARKERS}")
         if not self._fs.exists(folder):
@@ -49,22 +51,28 @@ class CommittedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def metadata(self, version: int | None = None) -> dict:
-        version = self.latest() if version is None else version
-        if version is None:
-            return {}
+    def _commit_record(self, version: int) -> dict:
         stream = self._fs.open(self._marker(version))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             text = reader.readLine()
         finally:
             stream.close()
-        return json.loads(text) if text else {}
+        if not text:
+            raise ValueError(f"the commit marker of version {version} in {self.root} is empty")
+        return json.loads(text)
+
+    def metadata(self, version: int | None = None) -> dict:
+        version = self.latest() if version is None else version
+        return {} if version is None else self._commit_record(version)["metadata"]
+
+    def data_path(self, version: int) -> str:
+        return f"{self.root}/data/{self._commit_record(version)['data']}"
 
     # -- read and write
     def read(self, schema=None) -> DataFrame | None:
         version = self.latest()
+        self._base = version or 0
         if version is None:
             return None
         reader = self.spark.read
@@ -73,15 +81,30 @@ class CommittedTable:
         return reader.parquet(self.data_path(version))
 
     def commit(self, df: DataFrame, metadata: dict | None = None, partition_by=()) -> int:
-        """Write ``df`` as the next version and make it current in one step."""
-        version = (self.latest() or 0) + 1
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as the version after the one last read, and make it current in one step."""
+        version = (self._base if self._base is not None else self.latest() or 0) + 1
+        data = f"{version:08d}-{uuid.uuid4().hex}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.data_path(version))
-        out = self._fs.create(self._marker(version), False)
+        writer.parquet(f"{self.root}/data/{data}")
+        self._publish(version, {"data": data, "metadata": metadata or {}})
+        self._base = version
+        return version
+
+    def _publish(self, version: int, record: dict) -> None:
+        prepared = self._Path(f"{self.root}/{MARKERS}/.{version:08d}-{uuid.uuid4().hex}")
+        out = self._fs.create(prepared, False)
         try:
-            out.write(bytearray(json.dumps(metadata or {}).encode("utf-8")))
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
-        return version
+        self._rename(prepared, self._marker(version))
+
+    def _rename(self, source, target) -> None:
+        """Rename that fails if the target exists."""
+        kind = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(kind, 1)
+        options[0] = kind.NONE
+        source, target = self._fs.makeQualified(source), self._fs.makeQualified(target)
+        self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), self._conf).rename(source, target, options)

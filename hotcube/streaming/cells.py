@@ -151,13 +151,15 @@ def stream_windowed_counts(lines: DataFrame, root: str, watermark: str = "3 days
     state is dropped, so a line whose pickup is older than the watermark when it
     arrives no longer changes any count.
     """
-    pts = line_cells(lines, grid, keep=("ts",))
-    # Event-time operators need a zoned timestamp; the wall-clock text is read in the session zone.
-    pts = pts.withColumn("event_time", F.col("ts").cast("timestamp"))
+    # A pickup dated after its line arrived is a mistake; it must not move the watermark past good lines.
+    pts = line_cells(lines, grid, keep=("ts", "received_at")).where("ts <= received_at")
+    # Event-time operators need a zoned timestamp: the wall clock is taken as UTC, whatever the session zone.
+    pts = pts.withColumn("event_time", F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', ts))"))
     daily = (pts.withWatermark("event_time", watermark)
              .groupBy(F.window("event_time", "1 day").alias("day"), *CELL)
              .agg(F.count(F.lit(1)).alias("point_count")))
-    out = daily.select(F.col("day.start").cast("timestamp_ntz").alias("day_start"), *CELL, "point_count")
+    day_start = F.expr("TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(day.start))")
+    out = daily.select(day_start.alias("day_start"), *CELL, "point_count")
     table = CommittedTable(lines.sparkSession, f"{root}/windowed")
     keys = ["day_start", *CELL]
 

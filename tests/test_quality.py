@@ -2,13 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from hotcube.operators import quality
 from hotcube.operators.quality import copies_of_trips, duplicate_lines, source_file_quality, validate_trips
 
 
-def test_copies_are_regenerated_in_chunks(spark):
+def test_copies_are_regenerated_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPIES_TOGETHER", 3)
     rows = [(7, 40.75, -73.98)] * 10 + [(8, 40.70, -73.90)]
     trips = spark.createDataFrame(rows, "trip_id long, pickup_lat double, pickup_lon double")
-    out = copies_of_trips(trips, chunk=3).collect()
+    out = copies_of_trips(trips).collect()
     sevens = sorted(r["copy_no"] for r in out if r["trip_id"] == 7)
     assert sevens == list(range(1, 11)) and [r["copy_no"] for r in out if r["trip_id"] == 8] == [1]
 

@@ -1,0 +1,48 @@
+"""Committed tables: interrupted commits and two writers of one version."""
+
+import pytest
+
+from hotcube.sources.tables import CommittedTable
+
+
+def numbers(spark, *values):
+    return spark.createDataFrame([(v,) for v in values], "v int")
+
+
+def held(table):
+    return sorted(r["v"] for r in table.read().collect())
+
+
+def test_a_commit_that_stops_before_its_rename_changes_nothing(spark, scratch, monkeypatch):
+    table = CommittedTable(spark, f"{scratch}/t")
+    table.commit(numbers(spark, 1), {"files": ["a"]})
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(CommittedTable, "_rename", stop)
+        table.commit(numbers(spark, 1, 2), {"files": ["a", "b"]})
+    again = CommittedTable(spark, f"{scratch}/t")
+    assert held(again) == [1] and again.metadata() == {"files": ["a"]} and again.versions() == [1]
+    again.commit(numbers(spark, 1, 2), {"files": ["a", "b"]})
+    assert held(again) == [1, 2]
+
+
+def test_of_two_writers_of_a_version_one_fails_and_harms_nothing(spark, scratch):
+    CommittedTable(spark, f"{scratch}/t").commit(numbers(spark, 1))
+    one, two = (CommittedTable(spark, f"{scratch}/t") for _ in range(2))
+    assert held(one) == held(two) == [1]
+    one.commit(numbers(spark, 1, 2))
+    with pytest.raises(Exception, match="(?i)exist"):
+        two.commit(numbers(spark, 1, 3))
+    assert held(CommittedTable(spark, f"{scratch}/t")) == [1, 2]
+    assert held(two) == [1, 2] and two.commit(numbers(spark, 1, 2, 3)) == 3
+
+
+def test_an_empty_marker_is_an_error(spark, scratch):
+    table = CommittedTable(spark, f"{scratch}/t")
+    table.commit(numbers(spark, 1))
+    table._fs.create(table._marker(2), False).close()
+    with pytest.raises(ValueError, match="empty"):
+        table.metadata()
