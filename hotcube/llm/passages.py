@@ -6,7 +6,8 @@ all that do, which gives each document few partners even where very many share
 a passage.  The seeds that two partners share are chained: a Fenwick tree over
 places in the one text finds, for each seed, the best chain before it, counting
 seeds against the words skipped.  Each chain is then aligned word by word, which
-decides how far the passage reaches and how similar both sides are.
+decides how far the passage reaches and how similar both sides are.  Only seeds
+and pairs of partners are joined one by one; a text moves once for each partner.
 
 A passage repeated within one document is not looked for.  Edge cases: null and
 short texts have no passages.  Repeated rows are documents of their own, and so
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotcube.llm.decontamination import words
@@ -37,34 +38,31 @@ LEAST_SEEDS = 2
 GAP_COST = 0.02
 #: Words beside a chain into which a passage may reach: no seed need lie in so few.
 BESIDE = SEED_WORDS + WINDOW + 7
+PASSAGES = "array<struct<start int, end int, source_start int, source_end int, similarity double>>"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def seeds(text: bytes | None) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The text's words as 16-bit hashes, its seeds, and the word each starts at."""
-    found = words(text)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    short = (hashes & np.uint64(0xFFFF)).astype("<u2").tobytes()
+def seeds(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of a text given as 16-bit hashes of its words, and the word each starts at."""
     n = len(found) - SEED_WORDS + 1
     if n < 1:
-        return short, np.zeros(0, np.int64), np.zeros(0, np.int32)
-    rolled = np.zeros(n, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes, rolled = found.astype(np.uint64), np.zeros(n, np.uint64)
     for k in range(SEED_WORDS):
         rolled = (rolled ^ hashes[k:k + n]) * _FACTOR
         rolled ^= rolled >> np.uint64(31)
-    width = min(WINDOW, n)
-    least = np.lib.stride_tricks.sliding_window_view(rolled, width).argmin(axis=1)
+    least = np.lib.stride_tricks.sliding_window_view(rolled, min(WINDOW, n)).argmin(axis=1)
     places = np.unique(least + np.arange(len(least)))
-    return short, rolled[places].view(np.int64), places.astype(np.int32)
+    return rolled[places].view(np.int64), places
 
 
-def _seeded(text: Column) -> Column:
-    @F.pandas_udf("words binary, seeds array<long>, places array<int>")
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([seeds(t) for t in batch], columns=["words", "seeds", "places"])
+def _hashed_words(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: np.fromiter(
+        (xxhash.xxh3_64_intdigest(word) & 0xFFFF for word in words(text)), "<u2").tobytes())
 
-    return find(text.cast("binary"))
+
+def _seeds(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: np.unique(seeds(np.frombuffer(text, "<u2"))[0]))
 
 
 def chains(here: list[int], there: list[int]) -> Iterator[tuple[int, int, int, int]]:
@@ -104,23 +102,6 @@ def chains(here: list[int], there: list[int]) -> Iterator[tuple[int, int, int, i
             yield here[k], here[last], there[k], there[last]
 
 
-def _chained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Chain the matches of each pair of documents; rows are sorted by pair and place."""
-    pair, here, there, out = None, [], [], []
-    columns = ["doc", "source", "first", "last", "source_first", "source_last"]
-    for batch in batches:
-        for doc, source, i, j in zip(*(batch[c].tolist() for c in ("doc", "source", "at", "source_at"))):
-            if (doc, source) != pair:
-                out.extend((*pair, *c) for c in chains(here, there)) if pair else None
-                pair, here, there = (doc, source), [], []
-            here.append(i)
-            there.append(j)
-        yield pd.DataFrame(out, columns=columns)
-        out = []
-    if pair:
-        yield pd.DataFrame([(*pair, *c) for c in chains(here, there)], columns=columns)
-
-
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     """Words to insert, delete or replace; a column of the table is two long integers (Myers' bit vectors)."""
     if not len(a) or not len(b):
@@ -155,25 +136,23 @@ def align(a: np.ndarray, b: np.ndarray, core_a: tuple[int, int], core_b: tuple[i
     return a0, a1, b0, b1, 1 - distance / max(len(x), len(y))
 
 
-def _aligned(*columns: Column) -> Column:
-    @F.pandas_udf("start int, end int, source_start int, source_end int, similarity double")
-    def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for a, b, first, last, source_first, source_last in zip(*batch):
-                left, source_left = max(0, first - BESIDE), max(0, source_first - BESIDE)
-                a0, a1, b0, b1, alike = align(
-                    np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"), (first - left, last - left + SEED_WORDS),
-                    (source_first - source_left, source_last - source_left + SEED_WORDS))
-                out.append((a0 + left, a1 + left, b0 + source_left, b1 + source_left, alike))
-            yield pd.DataFrame(out, columns=["start", "end", "source_start", "source_end", "similarity"])
-
-    return compare(*columns)
+def passages(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+    """Start and end in both texts, and similarity, of each passage that chained seeds lead to."""
+    (ours, here), (theirs, there) = seeds(a), seeds(b)
+    known, first = np.unique(theirs, return_index=True)
+    at = np.minimum(np.searchsorted(known, ours), len(known) - 1)
+    same = known[at] == ours
+    for i0, i1, j0, j1 in chains(here[same].tolist(), there[first[at[same]]].tolist()):
+        i, j = max(0, i0 - BESIDE), max(0, j0 - BESIDE)
+        a0, a1, b0, b1, alike = align(a[i:i1 + SEED_WORDS + BESIDE], b[j:j1 + SEED_WORDS + BESIDE],
+                                      (i0 - i, i1 - i + SEED_WORDS), (j0 - j, j1 - j + SEED_WORDS))
+        yield a0 + i, a1 + i, b0 + j, b1 + j, alike
 
 
-def _stretch(words: str, first: str, last: str) -> Column:
-    left = F.greatest(F.lit(0), F.col(first) - BESIDE)
-    return F.substring(words, 2 * left + 1, 2 * (F.col(last) + SEED_WORDS + BESIDE - left))
+def _passages(texts: pd.Series, sources: pd.Series) -> pd.Series:
+    names = ("start", "end", "source_start", "source_end", "similarity")
+    return pd.Series([[dict(zip(names, p)) for p in passages(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"))]
+                      for a, b in zip(texts, sources)], dtype=object)
 
 
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
@@ -184,23 +163,15 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     similarity``; places are counted in words, ends are exclusive.  To remove
     repeats, cut ``start`` to ``end`` from ``doc_id``.
     """
-    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), _seeded(F.col(text)).alias("s")).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "s.*"), "seeds")
-    placed = rows.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
-        F.col("s.seeds").alias("seed"), "row", F.col("s.places").alias("at"))
-    common = placed.groupBy("seed").agg(F.min("row").alias("source"), F.max("row").alias("other")).where("source < other")
-    found = stored(placed.join(common.select("seed", "source"), "seed"), "common-seeds")
-    pairs = found.where("row != source").groupBy("row", "source").count().where(F.col("count") >= LEAST_SEEDS)
-    theirs = found.groupBy(F.col("row").alias("source"), "seed").agg(F.min("at").alias("source_at"))
-    matches = (found.select("row", "seed", "at").join(pairs.select("row", "source"), "row").join(theirs, ["source", "seed"])
-               .select(F.col("row").alias("doc"), "source", "at", "source_at"))
-    chained = stored(matches.repartition("doc", "source").sortWithinPartitions("doc", "source", "at", "source_at").mapInPandas(
-        _chained, "doc long, source long, first int, last int, source_first int, source_last int"), "chains")
-    ours = rows.select(F.col("row").alias("doc"), "doc_id", "words")
-    other = rows.select(F.col("row").alias("source"), F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
-    both = (chained.join(ours, "doc").withColumn("words", _stretch("words", "first", "last")).join(other, "source")
-            .withColumn("source_words", _stretch("source_words", "source_first", "source_last")))
-    aligned = both.select("doc_id", "source_id", _aligned(*map(F.col, (
-        "words", "source_words", "first", "last", "source_first", "source_last"))).alias("p"))
-    return aligned.select("doc_id", "p.start", "p.end", "source_id", "p.source_start", "p.source_end", "p.similarity").where(
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
+                              F.pandas_udf(_hashed_words, "binary")(F.col(text).cast("binary")).alias("words")), "words")
+    placed = rows.select("row", F.explode(F.pandas_udf(_seeds, "array<long>")("words")).alias("seed"))
+    common = stored(placed.groupBy("seed").agg(F.min("row").alias("source"), F.max("row").alias("other"))
+                    .where("source < other").select("seed", "source"), "common-seeds")
+    pairs = stored(placed.join(common.hint("merge"), "seed").where("row != source").groupBy("row", "source").count()
+                   .where(F.col("count") >= LEAST_SEEDS).select("row", "source"), "partners")
+    sources = rows.select(F.col("row").alias("source"), F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
+    found = pairs.join(rows, "row").join(sources.hint("merge"), "source").select(
+        "doc_id", "source_id", F.explode(F.pandas_udf(_passages, PASSAGES)("words", "source_words")).alias("p"))
+    return found.select("doc_id", "p.start", "p.end", "source_id", "p.source_start", "p.source_end", "p.similarity").where(
         (F.col("end") - F.col("start") >= least_words) & (F.col("similarity") >= least_similarity))
