@@ -22,7 +22,7 @@ from hotcube.operators.points import bin_space as bin_space_of
 from hotcube.operators.points import bin_time as bin_time_of
 from hotcube.operators.points import clip_envelope as clip_of
 from hotcube.operators.points import label_cells as label_of
-from hotcube.plans import advanced, analyses as an, jobs
+from hotcube.plans import advanced, analyses as an, jobs, patterns
 from hotcube.plans import hotspots as hs
 from hotcube.session import materialize, work_dir
 from hotcube.sources import lines as src
@@ -407,3 +407,17 @@ def stream_threshold_alerts(spark, tables):
 
 def stream_windowed_counts(spark, tables):
     return stream.stream_windowed_counts(_line_stream(spark, tables), work_dir(spark, "stream-windowed"))
+
+
+# ---------------------------------------------------------------- flows, clustering and surges
+
+def hotspot_flows(spark, tables):
+    return patterns.hotspot_flows(_trips(spark, tables))
+
+
+def grid_autocorrelation(spark, tables):
+    return patterns.grid_autocorrelation(_trips(spark, tables), table(spark, tables, "grid_presets"))
+
+
+def pickup_surges(spark, tables):
+    return patterns.pickup_surges(_trips(spark, tables))
