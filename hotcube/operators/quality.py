@@ -1,62 +1,67 @@
 """Data-quality operators for raw feeds and typed trips.
 
-Duplicate detection compares whole line texts exactly.  Each step groups by
-the text with a map-side partial aggregate, so a text repeated millions of
+Duplicate detection compares the SHA-256 digests of whole lines.  Each step groups by
+the digest with a map-side partial aggregate, so a text repeated millions of
 times (a header, a re-sent batch) costs one row per map task, never one task
 holding all copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotcube.functions import cells as C
 from hotcube.functions.parsing import BAD_COORDINATE, BAD_TIME, TOO_FEW_FIELDS
 from hotcube.grid import DEFAULT_GRID, GridSpec
 from hotcube.operators.points import assign_cells
+from hotcube.session import materialize
 from hotcube.sources.lines import parse_lines
 
 HEADER_PATTERN = r"^\s*VendorID,"
 FILE_MONTH_PATTERN = r"yellow_(\d{4}-\d{2})"
 
 
+def text_digest(line: str = "line") -> Column:
+    """SHA-256 of a line, which stands for its text wherever lines are grouped: 32 bytes move instead of the text."""
+    return F.unhex(F.sha2(F.col(line), 256))
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line text that occurs more than once: copies, first line_id, files."""
-    texts = lines.where(~F.col("line").rlike(r"^\s*$"))
-    per_file = texts.groupBy("line", "source_file").agg(
+    texts = lines.where(~F.col("line").rlike(r"^\s*$")).select("line_id", "source_file", "line", text_digest().alias("text"))
+    per_file = texts.groupBy("text", "source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first"))
-    per_text = per_file.groupBy("line").agg(
-        F.sum("n").alias("copies"), F.min("first").alias("first_line_id"),
-        F.count(F.lit(1)).cast("int").alias("files"))
-    return per_text.where(F.col("copies") >= 2).select("first_line_id", "line", "copies", "files")
+    repeated = per_file.groupBy("text").agg(
+        F.sum("n").alias("copies"), F.min("first").alias("line_id"),
+        F.count(F.lit(1)).cast("int").alias("files")).where(F.col("copies") >= 2)
+    return texts.join(repeated, ["text", "line_id"]).select(
+        F.col("line_id").alias("first_line_id"), "line", "copies", "files").distinct()
 
 
 def source_file_quality(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Per source file: lines, headers, rejects by reason, points outside and inside the box, repeats.
 
-    Everything is derived from one aggregate of the lines by (text, file):
-    finding repeated texts exactly needs that shuffle anyway, and since the
-    outcome of parsing depends on the text alone, each distinct text is parsed
-    once however often it was sent.  A text's rows after the aggregate are at
-    most the number of files, so the window that finds its first occurrence is
-    bounded.  Law: lines = rejected + outside + kept.
+    Everything is derived from one aggregate of the parsed lines by text digest and
+    file, which is stored; the first occurrence of each text is joined back to it.
+    Law: lines = rejected + outside + kept.
     """
-    per_text = lines.groupBy("line", "source_file").agg(
-        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first"))
-    parsed = parse_lines(per_text)
-    reason = F.col("reject_reason")
-    inside = C.inside_grid_box(grid, "lat", "lon")
-    first_anywhere = F.min("first").over(Window.partitionBy("line"))
-    n = F.col("n")
+    per_text = materialize(parse_lines(lines).select(
+        text_digest().alias("text"), "source_file", "line_id", "reject_reason",
+        F.col("line").rlike(HEADER_PATTERN).alias("header"), C.inside_grid_box(grid, "lat", "lon").alias("inside"))
+        .groupBy("text", "source_file", "reject_reason", "header", "inside").agg(
+            F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first")))
+    firsts = per_text.groupBy("text").agg(F.min("first").alias("first_anywhere"))
+    reason, inside, n = F.col("reject_reason"), F.col("inside"), F.col("n")
 
     def times(cond):
         return F.sum(F.when(cond, n).otherwise(0))
 
-    marked = parsed.withColumn("repeated", n - F.when(F.col("first") == first_anywhere, 1).otherwise(0))
+    marked = per_text.join(firsts, F.equal_null(per_text["text"], firsts["text"])).withColumn(
+        "repeated", n - F.when(F.col("first") == F.col("first_anywhere"), 1).otherwise(0))
     out = marked.groupBy("source_file").agg(
         F.sum(n).alias("lines"),
-        times(F.col("line").rlike(HEADER_PATTERN)).alias("headers"),
+        times(F.col("header")).alias("headers"),
         times(reason.isNotNull()).alias("rejected"),
         times(reason == TOO_FEW_FIELDS).alias("too_few_fields"),
         times(reason == BAD_TIME).alias("bad_time"),

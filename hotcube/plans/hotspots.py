@@ -21,6 +21,7 @@ from hotcube.grid import DEFAULT_GRID, GridSpec
 from hotcube.operators.cube import CELL, cell_counts
 from hotcube.operators.gistar import score_cube, top_k
 from hotcube.operators.points import label_cells, to_cells
+from hotcube.operators.quality import text_digest
 from hotcube.sources.lines import PARSED, parse_trips
 from hotcube.sources.trips import event_points, trip_cells
 
@@ -77,10 +78,11 @@ def event_hotspots(events: DataFrame, grid: GridSpec = DEFAULT_GRID, k: int | No
     return ranked_hotspots(event_counts(events, grid), grid, k)
 
 
-def dedup_lines(lines: DataFrame) -> DataFrame:
-    """Among lines with identical text keep only the one with the smallest line_id.
+def dedup_hotspots(lines: DataFrame, grid: GridSpec = DEFAULT_GRID, k: int | None = None) -> DataFrame:
+    """Hot spots of the trip lines, lines with identical text counting once.
 
-    One aggregate on the exact text, with a map-side partial step, so a text
-    repeated very often never gathers its copies in one task.
+    Equal texts lie in equal cells, so lines are clipped first and only the digest
+    and cell of those inside the box are compared, with a map-side partial step.
     """
-    return lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
+    cells = line_cells(lines.withColumn("text", text_digest()), grid, keep=("text",))
+    return ranked_hotspots(cell_counts(cells.select("text", *CELL).distinct()), grid, k)

@@ -229,7 +229,7 @@ def write_hotspots(spark, tables):
 
 
 def dedup_hotspots(spark, tables):
-    return hs.hotspots_from_lines(hs.dedup_lines(_lines(spark, tables)))
+    return hs.dedup_hotspots(_lines(spark, tables))
 
 
 def dropoff_hotspots(spark, tables):

@@ -25,11 +25,12 @@ REJECTED = ["line_id", "source_file", "line", "reason"]
 def scan_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """One row per line of the text files under ``path``: ``line_id, source_file, value``.
 
+    ``source_file`` is the full path, so files of one name in different folders stay apart.
     ``line_id`` increases with the position of the line within its file split.
     """
     raw = spark.read.option("lineSep", line_sep).text(path)
     return raw.select(F.monotonically_increasing_id().alias("line_id"),
-                      F.col("_metadata.file_name").alias("source_file"),
+                      F.col("_metadata.file_path").alias("source_file"),
                       F.col("value"))
 
 

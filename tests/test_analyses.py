@@ -90,10 +90,10 @@ def test_passenger_weights_of_one_equal_counts(trips):
 
 
 def test_dedup_ignores_repeats(lines):
-    from hotcube.plans.hotspots import dedup_lines
-    once = hotspots_from_lines(dedup_lines(lines))
+    from hotcube.plans.hotspots import dedup_hotspots
+    once = dedup_hotspots(lines)
     tripled = lines.unionByName(lines).unionByName(lines)
-    assert _sorted(hotspots_from_lines(dedup_lines(tripled))) == _sorted(once)
+    assert _sorted(dedup_hotspots(tripled)) == _sorted(once)
 
 
 def test_repeating_every_line_keeps_scores(lines):
