@@ -95,7 +95,7 @@ def test_scan_text_keeps_lines_whole(spark, scratch):
         fh.write("VendorID,a,b\n1,2015-01-15 19:05:39,x,1,1.0,-73.985,40.755\r\n\n  \n")
     scanned = scan_text(spark, path).orderBy("line_id").collect()
     assert [r["value"] for r in scanned] == ["VendorID,a,b", "1,2015-01-15 19:05:39,x,1,1.0,-73.985,40.755\r", "", "  "]
-    assert {r["source_file"] for r in scanned} == {"yellow_2015-01_00000.csv"}
+    assert {r["source_file"] for r in scanned} == {f"file:{path}/yellow_2015-01_00000.csv"}
 
 
 def test_scan_lines_keeps_every_row(spark, sf001):
