@@ -4,13 +4,14 @@
   style summary merged across tasks);
 * distinct occupied locations per day: ``approx_count_distinct``
   (HyperLogLog++) over the raw points, with no exact distinct shuffle;
-* heavy cells: Spark's frequent-items summary proposes at most 1/support
-  candidate cells, which are then counted exactly in one pass against a
-  broadcast of that bounded candidate set.
+* heavy cells: ``approx_top_k``, a frequent-items summary of bounded size that
+  is merged across tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,21 +39,17 @@ def approx_occupied_cells(cells: DataFrame, rsd: float = 0.01, grid: GridSpec =
 
 
 def approx_heavy_cells(cells: DataFrame, share: float = 0.001, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """Cells holding at least ``share`` of all points, with their counts.
+    """Cells holding about ``share`` of all points or more, with estimated counts, in one pass.
 
-    The frequent-items pass has no false negatives at ``0.9 · share`` support
-    and returns at most about 1 / (0.9 · share) candidates, so the broadcast of
-    the candidates is bounded by the parameter, not by the data.
+    The summary tracks 40 cells for each that can be heavy, which keeps every
+    estimate within a tenth of ``share`` above the true count: no heavy cell is
+    missed, and none with under 0.9 · ``share`` is reported.
     """
-    ids = cells.select(cell_id(grid).alias("cell"))
-    support = 0.9 * share
-    candidates = ids.stat.freqItems(["cell"], support).select(F.explode("cell_freqItems").alias("cell"))
-    total = ids.agg(F.count(F.lit(1)).alias("n"))
-    hits = ids.join(F.broadcast(candidates), "cell", "left_semi").groupBy("cell").agg(
-        F.count(F.lit(1)).alias("est_count"))
-    heavy = hits.crossJoin(F.broadcast(total)).where(F.col("est_count") >= F.lit(share) * F.col("n"))
+    heavy = math.ceil(1 / (0.9 * share))
+    found = cells.select(cell_id(grid).alias("cell")).agg(
+        F.expr(f"approx_top_k(cell, {heavy}, {40 * heavy})").alias("top"), F.count(F.lit(1)).alias("n"))
     per_lat = grid.n_lon * grid.n_steps
-    return heavy.select((F.col("cell") / per_lat).cast("int").alias("lat_idx"),
-                        ((F.col("cell") / grid.n_steps).cast("long") % grid.n_lon).cast("int").alias("lon_idx"),
-                        (F.col("cell") % grid.n_steps).cast("int").alias("t_idx"),
-                        F.col("est_count").cast("long"))
+    return found.select("n", F.inline("top").alias("cell", "est_count")).where(F.col("est_count") >= F.lit(share) * F.col("n")).select(
+        (F.col("cell") / per_lat).cast("int").alias("lat_idx"),
+        ((F.col("cell") / grid.n_steps).cast("long") % grid.n_lon).cast("int").alias("lon_idx"),
+        (F.col("cell") % grid.n_steps).cast("int").alias("t_idx"), F.col("est_count").cast("long"))

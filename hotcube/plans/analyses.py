@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,8 +114,11 @@ def daily_top_hotspots(scores: DataFrame, k: int = 5) -> DataFrame:
 
 @F.pandas_udf(T.DoubleType())
 def two_sided_p(z: pd.Series) -> pd.Series:
-    """2·(1 - Φ(|z|)) = erfc(|z| / √2), to full double precision."""
-    return z.abs().map(lambda v: math.erfc(v / math.sqrt(2.0)))
+    """2·(1 - Φ(|z|)) = erfc(|z| / √2) by its continued fraction, which is exact to double precision from |z| = 1.6 on."""
+    x, rest = z.abs().to_numpy() / math.sqrt(2.0), 0.0
+    for k in range(200, 0, -1):
+        rest = k / 2 / (x + rest)
+    return pd.Series(np.exp(-x * x) / (math.sqrt(math.pi) * (x + rest)))
 
 
 def significant_cells(scores: DataFrame) -> DataFrame:

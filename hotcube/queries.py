@@ -350,9 +350,7 @@ def hotspots_after_corrections(spark, tables):
 
 
 def correction_count_delta(spark, tables):
-    trips = _trips(spark, tables)
-    merged = corr.merge_trip_corrections(trips, table(spark, tables, "trip_corrections"))
-    return corr.correction_count_delta(trips, merged)
+    return corr.correction_count_delta(_trips(spark, tables), table(spark, tables, "trip_corrections"))
 
 
 # ---------------------------------------------------------------- stored tables

@@ -25,12 +25,18 @@ MARKERS = "_commits"
 
 
 class CommittedTable:
-    """One writer's or reader's view of a table; it commits on top of the version it last read."""
+    """One writer's or reader's view of a table; it commits on top of the version it last read.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``keep``, only the data of the last so many versions that this writer made
+    stays; versions of other writers are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._base: int | None = None
+        self._keep = keep
+        self._made: list[str] = []
         self._jvm = spark.sparkContext._jvm
         self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -90,6 +96,9 @@ class CommittedTable:
         writer.parquet(f"{self.root}/data/{data}")
         self._publish(version, {"data": data, "metadata": metadata or {}})
         self._base = version
+        self._made.append(f"{self.root}/data/{data}")
+        while self._keep and len(self._made) > self._keep:
+            self._fs.delete(self._Path(self._made.pop(0)), True)
         return version
 
     def _publish(self, version: int, record: dict) -> None:

@@ -32,6 +32,7 @@ from hotcube.sources.tables import CommittedTable
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
     T.StructField("received_at", T.TimestampNTZType()), T.StructField("line", T.StringType())])
+WINDOW_SCHEMA = "day_start timestamp_ntz, lat_idx int, lon_idx int, t_idx int, point_count long"
 
 
 def line_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
@@ -60,9 +61,9 @@ class CellCountSink:
                  hotspots: bool = False, alert_threshold: int | None = None, k: int | None = None):
         self.grid = grid
         self.k = k
-        self.counts = CommittedTable(spark, f"{root}/counts")
-        self.hot = CommittedTable(spark, f"{root}/hotspots") if hotspots else None
-        self.alerts = CommittedTable(spark, f"{root}/alerts") if alert_threshold else None
+        self.counts = CommittedTable(spark, f"{root}/counts", keep=2)
+        self.hot = CommittedTable(spark, f"{root}/hotspots", keep=2) if hotspots else None
+        self.alerts = CommittedTable(spark, f"{root}/alerts", keep=2) if alert_threshold else None
         self.threshold = alert_threshold
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -145,11 +146,11 @@ def stream_windowed_counts(lines: DataFrame, root: str, watermark: str = "3 days
                            grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Daily point counts per cell by pickup time; lines behind the watermark are dropped.
 
-    The aggregation runs in update mode: each micro-batch emits the new totals
-    of the (day, cell) windows it touched, which replace those rows in a
-    committed table.  Windows older than the watermark are closed and their
-    state is dropped, so a line whose pickup is older than the watermark when it
-    arrives no longer changes any count.
+    The aggregation runs in update mode: each micro-batch appends the new totals
+    of the (day, cell) windows it touched.  Totals only grow, so a window's highest
+    one is its count, also when a batch is replayed after a restart.  Windows older
+    than the watermark are closed and their state is dropped, so a line whose pickup
+    is older than the watermark when it arrives no longer changes any count.
     """
     # A pickup dated after its line arrived is a mistake; it must not move the watermark past good lines.
     pts = line_cells(lines, grid, keep=("ts", "received_at")).where("ts <= received_at")
@@ -160,22 +161,11 @@ def stream_windowed_counts(lines: DataFrame, root: str, watermark: str = "3 days
              .agg(F.count(F.lit(1)).alias("point_count")))
     day_start = F.expr("TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(day.start))")
     out = daily.select(day_start.alias("day_start"), *CELL, "point_count")
-    table = CommittedTable(lines.sparkSession, f"{root}/windowed")
-    keys = ["day_start", *CELL]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if _last_batch(table) >= batch_id:
-            return
-        old = table.read()
-        merged = batch if old is None else old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.commit(merged, {"batch": batch_id})
-
-    query = (out.writeStream.outputMode("update").foreachBatch(merge)
+    totals = f"{root}/windowed"
+    lines.sparkSession.createDataFrame([], WINDOW_SCHEMA).write.mode("append").parquet(totals)
+    query = (out.writeStream.outputMode("update").foreachBatch(lambda batch, _: batch.write.mode("append").parquet(totals))
              .option("checkpointLocation", f"{root}/_checkpoint_windowed")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = table.read()
-    if stored is None:
-        return lines.sparkSession.createDataFrame([], "day_start timestamp_ntz, lat_idx int, lon_idx int, "
-                                                      "t_idx int, point_count long")
-    return stored.select(*keys, "point_count")
+    return (lines.sparkSession.read.schema(WINDOW_SCHEMA).parquet(totals)
+            .groupBy("day_start", *CELL).agg(F.max("point_count").alias("point_count")))

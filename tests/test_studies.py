@@ -1,12 +1,14 @@
 """Adaptive grids, samples, region peaks, exact preset sizes and the windowed stream."""
 
+import math
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from hotcube import queries as Q
 from hotcube.plans.advanced import adaptive_grid_hotspots, hotspot_regions, sampled_hotspots
-from hotcube.plans.analyses import grid_dimensions
+from hotcube.plans.analyses import grid_dimensions, two_sided_p
 from hotcube.streaming.cells import LINE_SCHEMA, line_stream, stream_windowed_counts
 
 
@@ -54,3 +56,10 @@ def test_windows_follow_the_wall_clock_and_ignore_future_pickups(spark, scratch)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted((r["day_start"], r["point_count"]) for r in found) == [(datetime(2015, 2, 10), 2), (datetime(2015, 2, 11), 1)]
+
+
+def test_two_sided_p_equals_the_error_function(spark):
+    z = [1.645, -1.7, 1.96, 2.576, -5.0, 12.0, 37.0, 60.0]
+    found = spark.createDataFrame([(v,) for v in z], "z double").select("z", two_sided_p(F.col("z")).alias("p")).collect()
+    for r in found:
+        assert r["p"] == pytest.approx(math.erfc(abs(r["z"]) / math.sqrt(2)), rel=1e-12, abs=1e-300)

@@ -46,3 +46,13 @@ def test_an_empty_marker_is_an_error(spark, scratch):
     table._fs.create(table._marker(2), False).close()
     with pytest.raises(ValueError, match="empty"):
         table.metadata()
+
+
+def test_a_writer_removes_only_its_own_old_versions(spark, scratch):
+    CommittedTable(spark, f"{scratch}/t").commit(numbers(spark, 1))
+    table = CommittedTable(spark, f"{scratch}/t", keep=2)
+    for last in (2, 3, 4):
+        table.commit(numbers(spark, last))
+    assert held(table) == [4]
+    stay = [spark.read.parquet(table.data_path(v)).count() for v in (1, 3, 4)]
+    assert stay == [1, 1, 1] and not table._fs.exists(table._Path(table.data_path(2)))
