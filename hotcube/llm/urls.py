@@ -38,13 +38,19 @@ def url_patterns(url: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(domains, starts), lambda p: p != ""))
 
 
+def entry_pattern(entry: Column) -> Column:
+    """A list entry in the form that ``url_patterns`` gives: the host in lower case, the path without empty steps."""
+    parts = F.split(entry, "/")
+    return F.concat_ws("/", F.lower(parts[0]), F.filter(F.slice(parts, 2, F.size(parts)), lambda s: s != ""))
+
+
 def active_intervals(entries: DataFrame) -> DataFrame:
     """``pattern, list, since, until``: when each pattern was on each list; ``until`` is exclusive or null.
 
     ``entries`` has ``list``, ``pattern``, ``day`` and ``change`` (``add`` or ``remove``).
     """
     days = entries.where("pattern is not null and day is not null").groupBy(
-        "list", F.lower("pattern").alias("pattern"), "day").agg(F.max("change").alias("change"))
+        "list", entry_pattern(F.col("pattern")).alias("pattern"), "day").agg(F.max("change").alias("change"))
     following = Window.partitionBy("pattern", "list").orderBy("day")
     return (days.withColumn("until", F.lead("day").over(following)).where("change = 'add'")
             .select("pattern", "list", F.col("day").alias("since"), "until"))

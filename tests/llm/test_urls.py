@@ -40,6 +40,15 @@ def test_captures_see_the_lists_of_their_day(spark):
         assert (set(found[page]["lists"]), found[page]["blocked"]) == (active, bool(active))
 
 
+def test_entries_match_the_addresses_they_were_copied_from(spark):
+    day, places = date(2024, 1, 1), ["A.com/About/Us", "a.com/news/", "B.org/", "b.org//x//Y/", "c.net/Q"]
+    captures = [(k, f"http://{place}", day) for k, place in enumerate(places)] + [(9, "http://c.net/q", day)]
+    entries = [("L", place, day, "add") for place in places]
+    found = filtered(spark.createDataFrame(captures, CAPTURES), spark.createDataFrame(entries, ENTRIES)).collect()
+    assert {r["page_id"]: r["patterns"] for r in found} == {
+        0: ["a.com/About/Us"], 1: ["a.com/news"], 2: ["b.org"], 3: ["b.org", "b.org/x/Y"], 4: ["c.net/Q"], 9: []}
+
+
 def test_odd_rows(spark):
     captures = [(1, None, date(2024, 1, 1)), (2, "http://a.com", None), (3, "http://a.com", date(2024, 1, 1)),
                 (3, "http://a.com", date(2024, 1, 1)), (None, "http://a.com", date(2023, 1, 1))]
