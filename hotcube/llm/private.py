@@ -44,22 +44,23 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
                "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "|".join(DIGIT_WORDS)
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|punto|punkt|point)\s*[\])}>]\s*|\s+dot\s+)"
-#: What is rewritten: invisible characters, bracketed or spaced ``at`` and ``dot`` next to address characters, digits
-#: spelled in a row, and ``plus`` before them.
+#: What is rewritten: invisible characters, bracketed or spaced ``at`` and ``dot`` next to address characters (but
+#: ``at www.`` leads to a page), digits spelled in a row, and ``plus`` before them.
 _REWRITTEN = re.compile(
     r"(?P<gone>[​-‍⁠﻿­]+)"
     r"|(?P<at>(?<=[A-Za-z0-9])\s*[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*(?=[A-Za-z0-9])"
-    rf"|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*+(?:{_DOT}|\.[A-Za-z]{{2}})))"
+    rf"|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*+{_DOT}"
+    r"|(?!www\.)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2}))"
     rf"|(?P<dot>(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9]))"
     rf"|(?P<plus>\bplus[ -]+(?=(?:{_DIGIT}|[0-9])\b))"
     rf"|(?P<digit>\b(?:{_DIGIT})\b)", re.IGNORECASE)
 #: Signs that something may be disguised. They are quick to look for, so that most texts need no rewriting.
 _INVISIBLE = re.compile(r"[​-‍⁠﻿­]")
-_BRACKETED = re.compile(r"[\[({<]\s*(?:at|arroba|dot|punto|punkt|point|@)\b", re.IGNORECASE)
-_SPACED = re.compile(r" at\s+[A-Za-z0-9-]+(?:\.[A-Za-z]{2}|\s+dot\s)", re.IGNORECASE)
+_BRACKETED = re.compile(r"[\[({<]\s*(?:(?:at|arroba|dot|punto|punkt|point)\b|@)", re.IGNORECASE)
+_SPACED = re.compile(r"\sat\s+[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]|\s+dot\s)", re.IGNORECASE)
 _BLANKED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
-_SPELLED = frozenset(w.encode() for w in DIGIT_WORDS)
-_IN_A_ROW = re.compile(rf"(?:{_DIGIT}) +(?:{_DIGIT}|[0-9])|[0-9] +(?:{_DIGIT})".encode())
+_SPELLED = frozenset(w.encode() for w in (*DIGIT_WORDS, "dot"))
+_IN_A_ROW = re.compile(rf"(?:{_DIGIT}) +(?:dot +)?(?:{_DIGIT}|[0-9])|[0-9] +(?:dot +(?:{_DIGIT}|[0-9])|{_DIGIT})".encode())
 
 
 def _may_hide(text: str) -> bool:
@@ -98,28 +99,39 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _ips(text: str) -> list[tuple[int, int]]:
+    return [m.span() for m in _IP.finditer(text) if all(map(_byte, m.groups()))]
+
+
 def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """Identifiers that stand in the text as they are, leftmost first and without overlaps within a kind."""
     cards = ((m.span(), _digits(m[0])) for m in _CARD.finditer(text) if m.end() - m.start() >= 13)
     phones = ((m.span(), _digits(m[0])) for m in _PHONE.finditer(text)) if "+" in text else ()
     return {
         "email": list(_emails(text)),
-        "ip": [m.span() for m in _IP.finditer(text) if all(map(_byte, m.groups()))],
+        "ip": _ips(text),
         "card": [span for span, digits in cards if 13 <= len(digits) <= 19 and _luhn(digits)],
         "phone": [span for span, digits in phones if 9 <= len(digits) <= 15],
     }
 
 
 class Rewritten:
-    """A text with disguises undone, and the way back to the original's characters."""
+    """A text with disguises undone, and the way back to the original's characters.
+
+    ``joined`` drops the blanks and hyphens between digits spelled in a row.
+    """
 
-    def __init__(self, text: str):
-        parts, self.new, self.old, at, length = [], [0], [(0, 0)], 0, 0
+    def __init__(self, text: str, joined: bool = False):
+        parts, self.new, self.old, at, length, last = [], [0], [(0, 0)], 0, 0, None
         for m in _REWRITTEN.finditer(text):
+            between = text[at:m.start()]
+            if joined and last == m.lastgroup == "digit" and not between.strip(" -"):
+                between = ""
+            last = m.lastgroup
             made = {"gone": "", "at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup)
             made = DIGIT_WORDS[m[0].lower()] if made is None else made
-            parts += text[at:m.start()], made
-            length += m.start() - at
+            parts += between, made
+            length += len(between)
             self.new += length, length + len(made)
             self.old += (m.start(), m.end()), (m.end(), m.end())
             length, at = length + len(made), m.end()
@@ -139,16 +151,21 @@ def hidden_spans(text: str, plain: dict[str, list[tuple[int, int]]]) -> dict[str
     changed = text.translate(_FORMS) if _HAS_FORMS.search(text) else text
     if changed is text and not _may_hide(text):
         return {kind: [] for kind in KINDS}
-    rewritten = Rewritten(changed)
-    found = {}
-    for kind, spans in plain_spans(rewritten.text).items():
-        known, spans = plain[kind], [rewritten.original(*s) for s in spans]
-        starts = [s for s, _ in known]
-        found[kind] = [(s, e) for s, e in spans
-                       if not ((k := bisect_right(starts, e - 1)) and known[k - 1][1] > s)]
+    rewritten, joined = Rewritten(changed), Rewritten(changed, joined=True)
+    found = {kind: _apart_from(plain[kind], [rewritten.original(*s) for s in spans])
+             for kind, spans in plain_spans(rewritten.text).items()}
+    if joined.text != rewritten.text:  # the parts of an IP address may have several spelled digits
+        whole = _apart_from(plain["ip"], [joined.original(*s) for s in _ips(joined.text)])
+        found["ip"] = sorted(whole + _apart_from(whole, found["ip"]))
     return found
 
 
+def _apart_from(known: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that touch none of the known ones, which are in order."""
+    starts = [s for s, _ in known]
+    return [(s, e) for s, e in spans if not ((k := bisect_right(starts, e - 1)) and known[k - 1][1] > s)]
+
+
 def listed(spans: dict[str, list[tuple[int, int]]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind in KINDS for start, end in spans[kind])
 

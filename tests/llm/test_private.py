@@ -45,6 +45,13 @@ def test_plain_spans_equal_a_plain_search():
      "plus one five five five one two three four five six seven"),
     ("ｉｐ １０.０.０.１", "ip", "１０.０.０.１"),
     ("4111 1111 one one one one 1111", "card", "4111 1111 one one one one 1111"),
+    ("ask jane at site.org now", "email", "jane at site.org"),
+    ("ask jane at mail.x.site.org now", "email", "jane at mail.x.site.org"),
+    ("ask jane (@) site.org now", "email", "jane (@) site.org"),
+    ("ask jane[@]site.org now", "email", "jane[@]site.org"),
+    ("ping one nine two dot one six eight dot one dot one now", "ip", "one nine two dot one six eight dot one dot one"),
+    ("ping one dot two dot three dot four now", "ip", "one dot two dot three dot four"),
+    ("ping 10 dot 0 dot 0 dot 1 now", "ip", "10 dot 0 dot 0 dot 1"),
 ])
 def test_disguises_are_found_at_their_original_place(text, kind, found):
     spans = hidden_spans(text, plain_spans(text))[kind]
@@ -52,7 +59,7 @@ def test_disguises_are_found_at_their_original_place(text, kind, found):
 
 
 def test_ordinary_words_are_left_alone():
-    text = "We met at noon. At one point two of them looked at home.\nOne two three, and that was it."
+    text = "We met at noon. At one point two of them looked at home, or at www.example.com.\nOne two three, and that was it."
     assert not any(hidden_spans(text, plain_spans(text)).values())
 
 
