@@ -6,8 +6,9 @@ all that do, which gives each document few partners even where very many share
 a passage.  The seeds that two partners share are chained: a Fenwick tree over
 places in the one text finds, for each seed, the best chain before it, counting
 seeds against the words skipped.  Each chain is then aligned word by word, which
-decides how far the passage reaches and how similar both sides are.  Only seeds
-and pairs of partners are joined one by one; a text moves once for each partner.
+decides how far the passage reaches and how similar both sides are.  A chain that
+is not similar enough is split at its widest gap, and each part is judged again,
+so other text between two passages costs neither of them.  Only seeds and pairs of partners are joined one by one; a text moves once for each partner.
 
 A passage repeated within one document is not looked for.  Edge cases: null and
 short texts have no passages.  Repeated rows are documents of their own, and so
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -65,11 +67,11 @@ def _seeds(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: np.unique(seeds(np.frombuffer(text, "<u2"))[0]))
 
 
-def chains(here: list[int], there: list[int]) -> Iterator[tuple[int, int, int, int]]:
+def chains(here: list[int], there: list[int]) -> Iterator[list[tuple[int, int]]]:
     """Chains of matches that lie in the same order in both texts, best first.
 
-    ``here`` is in order.  Gives the first and last match of each chain, as words
-    in both texts.  No match is in two chains.
+    ``here`` is in order.  Gives the matches of each chain in order, as words in
+    both texts.  No match is in two chains.
     """
     ranks = sorted(set(there))
     tree: list[tuple[float, int]] = [(0.0, -1)] * (len(ranks) + 1)
@@ -93,13 +95,14 @@ def chains(here: list[int], there: list[int]) -> Iterator[tuple[int, int, int, i
     for last in sorted(range(len(here)), key=score.__getitem__, reverse=True):
         if last in used:
             continue
-        k, length = last, 1
+        k, chain = last, [last]
         used.add(k)
         while before[k] >= 0 and before[k] not in used:
-            k, length = before[k], length + 1
+            k = before[k]
+            chain.append(k)
             used.add(k)
-        if length >= LEAST_SEEDS:
-            yield here[k], here[last], there[k], there[last]
+        if len(chain) >= LEAST_SEEDS:
+            yield [(here[k], there[k]) for k in reversed(chain)]
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
@@ -136,23 +139,40 @@ def align(a: np.ndarray, b: np.ndarray, core_a: tuple[int, int], core_b: tuple[i
     return a0, a1, b0, b1, 1 - distance / max(len(x), len(y))
 
 
-def passages(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+def passages(a: np.ndarray, b: np.ndarray, least_words: int = LEAST_WORDS,
+             least_similarity: float = LEAST_SIMILARITY) -> Iterator[tuple[int, int, int, int, float]]:
     """Start and end in both texts, and similarity, of each passage that chained seeds lead to."""
     (ours, here), (theirs, there) = seeds(a), seeds(b)
     known, first = np.unique(theirs, return_index=True)
     at = np.minimum(np.searchsorted(known, ours), len(known) - 1)
     same = known[at] == ours
-    for i0, i1, j0, j1 in chains(here[same].tolist(), there[first[at[same]]].tolist()):
+    parts = list(chains(here[same].tolist(), there[first[at[same]]].tolist()))
+    while parts:
+        part = parts.pop()
+        (i0, j0), (i1, j1) = part[0], part[-1]
         i, j = max(0, i0 - BESIDE), max(0, j0 - BESIDE)
         a0, a1, b0, b1, alike = align(a[i:i1 + SEED_WORDS + BESIDE], b[j:j1 + SEED_WORDS + BESIDE],
                                       (i0 - i, i1 - i + SEED_WORDS), (j0 - j, j1 - j + SEED_WORDS))
-        yield a0 + i, a1 + i, b0 + j, b1 + j, alike
+        if a1 - a0 < least_words:
+            continue
+        if alike >= least_similarity:
+            yield a0 + i, a1 + i, b0 + j, b1 + j, alike
+        elif len(part) > 1:
+            gaps = [max(i - h, j - t) for (h, t), (i, j) in pairwise(part)]
+            cut = gaps.index(max(gaps)) + 1
+            parts += part[:cut], part[cut:]
 
 
-def _passages(texts: pd.Series, sources: pd.Series) -> pd.Series:
+def _passages(least_words: int, least_similarity: float):
     names = ("start", "end", "source_start", "source_end", "similarity")
-    return pd.Series([[dict(zip(names, p)) for p in passages(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"))]
-                      for a, b in zip(texts, sources)], dtype=object)
+
+    @F.pandas_udf(PASSAGES)
+    def found(texts: pd.Series, sources: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(names, p)) for p in passages(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"),
+                                                                 least_words, least_similarity)]
+                          for a, b in zip(texts, sources)], dtype=object)
+
+    return found
 
 
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
@@ -172,6 +192,5 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    .where(F.col("count") >= LEAST_SEEDS).select("row", "source"), "partners")
     sources = rows.select(F.col("row").alias("source"), F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
     found = pairs.join(rows, "row").join(sources.hint("merge"), "source").select(
-        "doc_id", "source_id", F.explode(F.pandas_udf(_passages, PASSAGES)("words", "source_words")).alias("p"))
-    return found.select("doc_id", "p.start", "p.end", "source_id", "p.source_start", "p.source_end", "p.similarity").where(
-        (F.col("end") - F.col("start") >= least_words) & (F.col("similarity") >= least_similarity))
+        "doc_id", "source_id", F.explode(_passages(least_words, least_similarity)("words", "source_words")).alias("p"))
+    return found.select("doc_id", "p.start", "p.end", "source_id", "p.source_start", "p.source_end", "p.similarity")

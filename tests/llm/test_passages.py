@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from hotcube.llm.passages import chains, edit_distance, shared_passages
+from hotcube.llm.passages import chains, edit_distance, passages, shared_passages
 
 rng = random.Random(9)
 text = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
@@ -28,9 +28,19 @@ def test_edit_distance_equals_the_full_table():
 
 def test_chains_keep_the_order_of_both_texts():
     here, there = [0, 7, 14, 21, 28, 400], [50, 57, 3, 64, 71, 90]
-    assert list(chains(here, there)) == [(0, 28, 50, 71)]
-    assert list(chains([0, 5, 100, 105], [100, 105, 0, 5])) in ([(100, 105, 0, 5), (0, 5, 100, 105)],
-                                                                 [(0, 5, 100, 105), (100, 105, 0, 5)])
+    assert list(chains(here, there)) == [[(0, 50), (7, 57), (21, 64), (28, 71)]]
+    assert sorted(chains([0, 5, 100, 105], [100, 105, 0, 5])) == [[(0, 100), (5, 105)], [(100, 0), (105, 5)]]
+
+
+def test_other_text_between_two_passages_costs_neither():
+    made = np.random.default_rng(3)
+    other = lambda n: made.integers(0, 1 << 16, n).astype("<u2")
+    for size in (60, 100, 200):
+        for between in (30, 50, 80, 120, 200, 400):
+            one, two = other(size), other(size)
+            a, b = (np.concatenate([other(20), one, other(between), two, other(20)]) for _ in range(2))
+            covered = {k for start, end, *_ in passages(a, b) for k in range(start, end)}
+            assert covered >= {*range(20, 20 + size), *range(20 + size + between, 20 + 2 * size + between)}, (size, between)
 
 
 def test_planted_passages_are_found(spark):
