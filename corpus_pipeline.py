@@ -5,8 +5,8 @@ them, and passes on the ones that stay with their columns unchanged.  The last
 stage returns the packed pieces.  Stage results are written as Parquet, so a
 later stage never repeats an earlier one.
 
-An empty table passes through all stages.  Rows that share a ``doc_id`` count as
-one document for the two de-duplicating stages: they stay or go together.
+An empty table passes through all stages.  Rows that share a ``doc_id`` are
+documents of their own: of a repeated row one stays.
 """
 
 from __future__ import annotations
@@ -23,8 +23,18 @@ from hotcube.llm.scratch import stored
 from hotcube.llm.simhash import near_copies
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as a whole, with a number that also tells repeated rows apart."""
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """Texts under ids that are in the order of ``doc_id`` and differ between rows."""
+    return rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), F.col("doc.text").alias("text"))
+
+
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    return rows.join(gone.select("doc_id.row"), "row", "left_anti").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +45,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with equal text."""
-    found = exact_copies(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    return _without(docs, found.where("not kept").select(F.col("doc_id").alias("gone")))
+    rows = _numbered(docs)
+    return _without(rows, exact_copies(_texts(rows)).where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    found = near_copies(docs, shingle_words=3, max_distance=3)
-    return _without(docs, found.where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("gone")).distinct())
+    rows = _numbered(docs)
+    found = near_copies(_texts(rows), shingle_words=3, max_distance=3)
+    return _without(rows, found.where("doc_id != component_id"))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

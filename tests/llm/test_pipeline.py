@@ -27,6 +27,15 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
     assert {r["doc_id"] for r in pieces.select("doc_id").distinct().collect()} == kept["decontamination"]
 
 
+def test_one_of_a_repeated_row_stays(spark):
+    rows = [(1, "one text that was delivered three times")] * 3 + [(None, "a text without an id")] * 2 + [(2, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.without_exact_copies, corpus_pipeline.without_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2]
+
+
 def test_empty_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
