@@ -3,7 +3,9 @@
 Hashes of five words in a row are the seeds; of each dozen the smallest is kept,
 so any 16 equal words share one.  The first document that holds a seed stands for
 all that do, which gives each document few partners even where very many share
-a passage.  The seeds that two partners share are chained: a Fenwick tree over
+a passage.  Since the parts of a passage may first occur in different documents,
+stretches as long as the shortest passage link to their first holder too; only
+those are hashed whose every seed occurs elsewhere.  The seeds that two partners share are chained: a Fenwick tree over
 places in the one text finds, for each seed, the best chain before it, counting
 seeds against the words skipped.  Each chain is then aligned word by word, which
 decides how far the passage reaches and how similar both sides are.  A chain that
@@ -44,8 +46,8 @@ PASSAGES = "array<struct<start int, end int, source_start int, source_end int, s
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def seeds(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of a text given as 16-bit hashes of its words, and the word each starts at."""
+def _chosen(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all five words in a row, and the place of the smallest in each dozen."""
     n = len(found) - SEED_WORDS + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -54,8 +56,29 @@ def seeds(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rolled = (rolled ^ hashes[k:k + n]) * _FACTOR
         rolled ^= rolled >> np.uint64(31)
     least = np.lib.stride_tricks.sliding_window_view(rolled, min(WINDOW, n)).argmin(axis=1)
-    places = np.unique(least + np.arange(len(least)))
-    return rolled[places].view(np.int64), places
+    return rolled.view(np.int64), least + np.arange(len(least))
+
+
+def seeds(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of a text given as 16-bit hashes of its words, and the word each starts at."""
+    rolled, chosen = _chosen(found)
+    places = np.unique(chosen)
+    return rolled[places], places
+
+
+def stretches(found: np.ndarray, common: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the stretches of ``size`` words in which every seed is a common one."""
+    if len(found) < size:
+        return np.zeros(0, np.int64)
+    rolled, chosen = _chosen(found)
+    dozens = size - SEED_WORDS - WINDOW + 2  # those inside a stretch, which other text around it does not change
+    rare = np.r_[0, np.cumsum(~np.isin(rolled[chosen], common))]
+    starts = np.flatnonzero(rare[dozens:] == rare[:-dozens])
+    hashed = np.zeros(len(starts), np.uint64)
+    for k in (*range(0, size - SEED_WORDS, SEED_WORDS), size - SEED_WORDS):
+        hashed = (hashed ^ rolled[starts + k].view(np.uint64)) * _FACTOR
+        hashed ^= hashed >> np.uint64(31)
+    return np.unique(hashed.view(np.int64))
 
 
 def _hashed_words(texts: pd.Series) -> pd.Series:
@@ -67,6 +90,26 @@ def _seeds(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: np.unique(seeds(np.frombuffer(text, "<u2"))[0]))
 
 
+def _stretches(size: int):
+    @F.pandas_udf("array<long>")
+    def found(texts: pd.Series, common: pd.Series) -> pd.Series:
+        return pd.Series([stretches(np.frombuffer(t, "<u2"), c, size) for t, c in zip(texts, common)], dtype=object)
+
+    return found
+
+
+def _partners(sources: pd.Series) -> pd.Series:
+    """Those that are named often enough."""
+    counted = (np.unique(s, return_counts=True) for s in sources)
+    return pd.Series([found[times >= LEAST_SEEDS] for found, times in counted], dtype=object)
+
+
+def _first_holders(placed: DataFrame, key: str) -> DataFrame:
+    """The first row that holds a key, for each key that several rows hold."""
+    return placed.groupBy(key).agg(F.min("row").alias("source"), F.max("row").alias("other")).where(
+        "source < other").select(key, "source")
+
+
 def chains(here: list[int], there: list[int]) -> Iterator[list[tuple[int, int]]]:
     """Chains of matches that lie in the same order in both texts, best first.
 
@@ -186,10 +229,15 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                               F.pandas_udf(_hashed_words, "binary")(F.col(text).cast("binary")).alias("words")), "words")
     placed = rows.select("row", F.explode(F.pandas_udf(_seeds, "array<long>")("words")).alias("seed"))
-    common = stored(placed.groupBy("seed").agg(F.min("row").alias("source"), F.max("row").alias("other"))
-                    .where("source < other").select("seed", "source"), "common-seeds")
-    pairs = stored(placed.join(common.hint("merge"), "seed").where("row != source").groupBy("row", "source").count()
-                   .where(F.col("count") >= LEAST_SEEDS).select("row", "source"), "partners")
+    common = stored(_first_holders(placed, "seed"), "common-seeds")
+    held = stored(placed.join(common.hint("merge"), "seed").groupBy("row").agg(
+        F.collect_list("seed").alias("seeds"), F.collect_list("source").alias("sources")), "held-seeds")
+    size = max(least_words, SEED_WORDS + WINDOW - 1)
+    long = stored(held.where(F.size("seeds") >= LEAST_SEEDS).select("row", "seeds").join(rows, "row").select(
+        "row", F.explode(_stretches(size)("words", "seeds")).alias("stretch")), "stretches")
+    by_seeds = held.select("row", F.explode(F.pandas_udf(_partners, "array<long>")("sources")).alias("source"))
+    by_stretches = long.join(_first_holders(long, "stretch").hint("merge"), "stretch").select("row", "source")
+    pairs = stored(by_seeds.unionByName(by_stretches).where("row != source").distinct(), "partners")
     sources = rows.select(F.col("row").alias("source"), F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
     found = pairs.join(rows, "row").join(sources.hint("merge"), "source").select(
         "doc_id", "source_id", F.explode(_passages(least_words, least_similarity)("words", "source_words")).alias("p"))

@@ -63,7 +63,9 @@ def test_a_passage_made_of_two_earlier_parts(spark):
     first, second = text(30), text(30)
     rows = [(0, [*text(40), *first]), (1, [*text(40), *second]), (2, [*text(9), *first, *second]), (3, [*first, *second, *text(9)])]
     docs = spark.createDataFrame([(d, " ".join(t)) for d, t in rows], "doc_id long, text string").coalesce(1)
-    assert all(r["similarity"] >= 0.8 for r in shared_passages(docs).collect())
+    found = shared_passages(docs).collect()
+    assert all(r["similarity"] >= 0.8 for r in found)
+    assert [(r["doc_id"], r["source_id"], r["start"], r["end"]) for r in found] == [(3, 2, 0, 60)]
 
 
 def test_empty_table(spark):
