@@ -36,15 +36,13 @@ from hotcube.llm.scratch import stored
 
 LENGTH = 4096
 #: Steps in which the linear program measures lengths, per sequence.
-STEPS = 256
+STEPS = 512
 #: Padding, as a share of all tokens, above which documents are cut into shorter pieces.
 PADDING = 0.01
 #: Documents are never cut into pieces shorter than this part of a sequence to save padding.
 SHORTEST_CUT = 16
-#: The linear program stops when its answer is proven to be this close to the best, or when so many more patterns
-#: have not brought it closer by as much.
+#: The linear program stops when its answer is proven to be this close to the best.
 CLOSE = 2e-3
-PATIENCE = 300
 #: Rows that are ranked in one group.
 RANKED_TOGETHER = 50_000
 #: Encoded words that a task remembers.
@@ -119,60 +117,114 @@ def tokens(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id",
 
 
 # -- patterns
-def _best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
-    """The most valuable filling of a sequence: an unbounded knapsack."""
+def _best_patterns(prices: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
+    """Most valuable fillings of a sequence: the best value, and for each length the best pattern that holds it.
+
+    An unbounded knapsack, solved once for all of them.
+    """
     best, last = np.zeros(room + 1), np.full(room + 1, -1)
-    for space in range(1, room + 1):
+    for space in range(sizes[0], room + 1):
         fits = sizes.searchsorted(space, "right")
-        best[space] = best[space - 1]
-        if fits:
-            values = prices[:fits] + best[space - sizes[:fits]]
-            k = int(values.argmax())
-            if values[k] > best[space]:
-                best[space], last[space] = values[k], k
-    pattern, space = np.zeros(len(sizes)), room
-    while space > 0:
-        if last[space] < 0:
-            space -= 1
+        values = prices[:fits] + best[space - sizes[:fits]]
+        k = values.argmax()
+        if values[k] > best[space - 1]:
+            best[space], last[space] = values[k], k
         else:
-            pattern[last[space]] += 1
-            space -= sizes[last[space]]
-    return pattern
+            best[space] = best[space - 1]
+    patterns, each = np.zeros((len(sizes), len(sizes))), np.arange(len(sizes))
+    patterns[each, each], left = 1, room - sizes
+    filled = np.maximum.accumulate(np.where(last >= 0, np.arange(room + 1), 0))  # the last space at which the value rose
+    while len(each):
+        left = filled[left]
+        each, left = each[left > 0], left[left > 0]
+        patterns[each, last[left]] += 1
+        left = left - sizes[last[left]]
+    return float(best[room]), patterns
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Matrix times vector on the calling thread: the threads of a linear algebra library can hang once Spark has
+    started its gateway from this process."""
+    return np.einsum("ij,j->i", a, b)
+
+
+def _greedy(sizes: np.ndarray, wanted: np.ndarray, room: int) -> Iterator[tuple[np.ndarray, int]]:
+    """A pattern of the longest pieces left, used until one length runs out, which is given with it; and so on."""
+    left = wanted.copy()
+    while left.any():
+        pattern, space = np.zeros(len(sizes)), room
+        for k in np.flatnonzero(left)[::-1]:
+            pattern[k] = min(space // sizes[k], np.ceil(left[k]))
+            space -= pattern[k] * sizes[k]
+        held = np.flatnonzero(pattern)
+        times = left[held] / pattern[held]
+        out = int(held[times.argmin()])
+        left = np.maximum(left - pattern * times.min(), 0)
+        left[out] = 0
+        yield pattern, out
 
 
 def _solve(sizes: np.ndarray, wanted: np.ndarray, room: int) -> list[tuple[np.ndarray, float]]:
-    """Patterns and how often to use them, in fractions, by column generation."""
+    """Patterns and how often to use them, in fractions, by column generation.
+
+    Starts from greedy patterns and ends when the answer is proven to lie within
+    ``CLOSE`` of the best one; the first proof is the sum of all lengths.  Prices
+    are smoothed towards those that gave the best proof, which saves rounds.
+    """
     m = len(sizes)
-    columns, costs = np.diag((room // sizes).astype(float)), np.ones(m)
-    inverse, earlier = np.linalg.inv(columns), np.inf
-    for turn in count(1):
-        used = np.maximum(inverse @ wanted, 0)
-        if turn % PATIENCE == 0:
-            if costs @ used > earlier * (1 - CLOSE):
+    wanted = wanted + np.linspace(1e-6, 2e-6, m)  # no ties, so no step is undone later
+    columns, costs, inverse, used = np.eye(m), np.ones(m), np.eye(m), wanted.copy()
+    trusted, pivots = sizes / room, count(1)
+    bound = (trusted * wanted).sum()
+
+    def enter(new: np.ndarray, cost: float, out: int = -1) -> None:
+        nonlocal inverse, used
+        change = _times(inverse, new)
+        if out < 0:
+            able = change > 1e-9
+            out = int(np.where(able, used / np.where(able, change, 1), np.inf).argmin())
+        columns[:, out], costs[out] = new, cost
+        row = inverse[out] / change[out]
+        inverse -= np.multiply.outer(change, row)
+        inverse[out] = row
+        used = _times(inverse, wanted)
+        if next(pivots) % 50 == 0 and abs(_times(columns, used) - wanted).max() > 1e-6 * wanted.max():
+            # one step of Newton's method against rounding errors
+            inverse = 2 * inverse - np.einsum("ij,jk->ik", inverse, np.einsum("ij,jk->ik", columns, inverse))
+            used = _times(inverse, wanted)
+        used = np.maximum(used, 0)
+
+    for pattern, out in _greedy(sizes, wanted, room):
+        enter(pattern, 1.0, out)
+    while True:
+        prices = _times(inverse.T, costs)
+        for share in (0.9, 0.0):
+            asked = np.maximum(share * trusted + (1 - share) * prices, 0)
+            value, patterns = _best_patterns(asked, sizes, room)
+            proof = (asked * wanted).sum() / max(value, 1)
+            if proof > bound:
+                bound, trusted = proof, asked / max(value, 1)
+            if used.sum() and (costs * used).sum() <= bound * (1 + CLOSE):
+                return [(columns[:, k], used[k]) for k in range(m) if costs[k] and used[k] > 0]
+            gains = _times(patterns, prices) - 1
+            if gains.max() > 1e-7:
                 break
-            earlier = costs @ used
-        prices = costs @ inverse
-        if prices.min() < -1e-9:  # a length is covered more often than wanted, and that is worth something
-            new, cost = np.zeros(m), 0.0
-            new[prices.argmin()] = -1
-        else:
-            new, cost = _best_pattern(prices, sizes, room), 1.0
-            if prices @ new <= 1 + CLOSE:
+        entered = False
+        while True:  # all patterns found that are worth it, and lengths that are covered more often than wanted
+            best = int(gains.argmax())
+            if prices.min() < -max(1e-9, gains[best]):
+                surplus = np.zeros(m)
+                surplus[prices.argmin()] = -1
+                enter(surplus, 0.0)
+            elif gains[best] > 1e-7:
+                enter(patterns[best], 1.0)
+            else:
                 break
-        change = inverse @ new
-        able = change > 1e-9
-        if not able.any():
-            break
-        out = int(np.where(able, used / np.where(able, change, 1), np.inf).argmin())
-        columns[:, out], costs[out] = new, cost
-        if turn % 100:
-            row = inverse[out] / change[out]
-            inverse = inverse - np.outer(change, row)
-            inverse[out] = row
-        else:  # against rounding errors
-            inverse = np.linalg.inv(columns)
-    used = np.maximum(inverse @ wanted, 0)
-    return [(columns[:, k], used[k]) for k in range(m) if costs[k] and used[k] > 0]
+            entered = True
+            prices = _times(inverse.T, costs)
+            gains = _times(patterns, prices) - 1
+        if not entered:
+            return [(columns[:, k], used[k]) for k in range(m) if costs[k] and used[k] > 0]
 
 
 def _leftovers(sizes: np.ndarray, left: np.ndarray, room: int) -> Iterator[np.ndarray]:

@@ -42,6 +42,14 @@ def test_plans_place_everything_with_little_padding(lengths):
     assert filled.max() <= 4096
 
 
+def test_plans_end_in_a_process_that_started_spark(spark):
+    spark.range(10).count()
+    lengths = {k: 40 + k % 7 for k in range(1, 4096, 3)}
+    chosen = plan(0, lengths)
+    assert chosen.step == 8
+    assert chosen.sequences * 4096 <= 1.01 * sum(k * n for k, n in lengths.items())
+
+
 def test_every_token_is_in_its_place(spark):
     rng = random.Random(4)
     words = ["the", "cat", "sat.", "naïve", "42", "on,", "mats"]
