@@ -18,6 +18,7 @@ from hotcube.llm.packing import pack
 from hotcube.llm.passages import shared_passages
 from hotcube.llm.private import KINDS, personal_data
 from hotcube.llm.simhash import near_copies
+from hotcube.llm.vectors import near_vectors
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -85,3 +86,8 @@ def document_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_ranks() -> str:
     """The rank file that tokens are counted with, in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and the group of near copies of every embedding, among those with its label."""
+    return near_vectors(read(spark, sf_dir, "embeddings"))
