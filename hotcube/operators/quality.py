@@ -15,7 +15,7 @@ from hotcube.functions import cells as C
 from hotcube.functions.parsing import BAD_COORDINATE, BAD_TIME, TOO_FEW_FIELDS
 from hotcube.grid import DEFAULT_GRID, GridSpec
 from hotcube.operators.points import assign_cells
-from hotcube.session import materialize
+from hotcube.session import lookup
 from hotcube.sources.lines import parse_lines
 
 HEADER_PATTERN = r"^\s*VendorID,"
@@ -28,50 +28,40 @@ def text_digest(line: str = "line") -> Column:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank line text that occurs more than once: copies, first line_id, files."""
-    texts = lines.where(~F.col("line").rlike(r"^\s*$")).select("line_id", "source_file", "line", text_digest().alias("text"))
-    per_file = texts.groupBy("text", "source_file").agg(
+    """Every non-blank line text that occurs more than once: copies, first line_id, files.
+
+    Texts are counted by digest.  Only the first line of each repeated text is
+    then fetched, so the texts of all other lines never move.
+    """
+    texts = lines.where(~F.col("line").rlike(r"^\s*$"))
+    per_file = texts.groupBy(text_digest().alias("text"), "source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first"))
     repeated = per_file.groupBy("text").agg(
-        F.sum("n").alias("copies"), F.min("first").alias("line_id"),
-        F.count(F.lit(1)).cast("int").alias("files")).where(F.col("copies") >= 2)
-    return texts.join(repeated, ["text", "line_id"]).select(
-        F.col("line_id").alias("first_line_id"), "line", "copies", "files").distinct()
+        F.sum("n").alias("copies"), F.min("first").alias("first_line_id"),
+        F.count(F.lit(1)).cast("int").alias("files")).where(F.col("copies") >= 2).drop("text")
+    return texts.select(F.col("line_id").alias("first_line_id"), "line").join(lookup(repeated), "first_line_id").select(
+        "first_line_id", "line", "copies", "files")
 
 
 def source_file_quality(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Per source file: lines, headers, rejects by reason, points outside and inside the box, repeats.
 
-    Everything is derived from one aggregate of the parsed lines by text digest and
-    file, which is stored; the first occurrence of each text is joined back to it.
-    Law: lines = rejected + outside + kept.
+    Totals come from one aggregate with a row per file.  A text is new where its
+    smallest line_id is, and repeated elsewhere; so a file's repeats are its lines
+    less the texts that are new in it.  Law: lines = rejected + outside + kept.
     """
-    per_text = materialize(parse_lines(lines).select(
-        text_digest().alias("text"), "source_file", "line_id", "reject_reason",
-        F.col("line").rlike(HEADER_PATTERN).alias("header"), C.inside_grid_box(grid, "lat", "lon").alias("inside"))
-        .groupBy("text", "source_file", "reject_reason", "header", "inside").agg(
-            F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first")))
-    firsts = per_text.groupBy("text").agg(F.min("first").alias("first_anywhere"))
-    reason, inside, n = F.col("reject_reason"), F.col("inside"), F.col("n")
-
-    def times(cond):
-        return F.sum(F.when(cond, n).otherwise(0))
-
-    marked = per_text.join(firsts, F.equal_null(per_text["text"], firsts["text"])).withColumn(
-        "repeated", n - F.when(F.col("first") == F.col("first_anywhere"), 1).otherwise(0))
-    out = marked.groupBy("source_file").agg(
-        F.sum(n).alias("lines"),
-        times(F.col("header")).alias("headers"),
-        times(reason.isNotNull()).alias("rejected"),
-        times(reason == TOO_FEW_FIELDS).alias("too_few_fields"),
-        times(reason == BAD_TIME).alias("bad_time"),
-        times(reason == BAD_COORDINATE).alias("bad_coordinate"),
-        times(reason.isNull() & ~inside).alias("outside"),
-        times(reason.isNull() & inside).alias("kept"),
-        F.sum("repeated").alias("repeated"))
-    cols = ["lines", "headers", "rejected", "too_few_fields", "bad_time", "bad_coordinate", "outside", "kept",
-            "repeated"]
-    return out.select("source_file", *[F.col(c).cast("long") for c in cols])
+    reason, inside = F.col("reject_reason"), C.inside_grid_box(grid, "lat", "lon")
+    totals = parse_lines(lines).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("line").rlike(HEADER_PATTERN)).alias("headers"),
+        F.count_if(reason.isNotNull()).alias("rejected"),
+        *(F.count_if(reason == r).alias(r) for r in (TOO_FEW_FIELDS, BAD_TIME, BAD_COORDINATE)),
+        F.count_if(reason.isNull() & ~inside).alias("outside"),
+        F.count_if(reason.isNull() & inside).alias("kept"))
+    first = F.min(F.struct("line_id", "source_file"))["source_file"].alias("source_file")
+    new = lines.groupBy(text_digest().alias("text")).agg(first).groupBy("source_file").agg(F.count(F.lit(1)).alias("new"))
+    return totals.join(new, "source_file", "left").select(
+        *totals.columns, (F.col("lines") - F.coalesce("new", F.lit(0))).alias("repeated"))
 
 
 def daily_trip_counts(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:

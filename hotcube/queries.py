@@ -333,8 +333,8 @@ def coordinate_quality(spark, tables):
 
 
 def validate_trips(spark, tables):
-    out = work_dir(spark, "validate")
-    return jobs.validate_trips_job(_trips(spark, tables), f"{out}/clean", f"{out}/quarantine")
+    stored = jobs.validate_trips_job(_trips(spark, tables), work_dir(spark, "validate"))
+    return stored.select("trip_id", "valid", "reason", "duplicate")
 
 
 # ---------------------------------------------------------------- corrections
@@ -372,13 +372,10 @@ def resumable_cell_counts(spark, tables):
 def upsert_cell_counts(spark, tables):
     """Start from an empty table and merge the lines file by file."""
     lines = _lines(spark, tables)
-    root = work_dir(spark, "upsert")
-    stored, counts = None, jobs.counts_by_file(lines)
+    root, counts = work_dir(spark, "upsert"), jobs.counts_by_file(lines)
     for name in jobs.file_order(lines):
-        stored = jobs.upsert_counts(counts.where(F.col("source_file") == name).drop("source_file"), root)
-    if stored is None:
-        return spark.createDataFrame([], jobs.COUNT_SCHEMA)
-    return stored.select(*jobs.COUNT_COLUMNS)
+        jobs.upsert_counts(counts.where(F.col("source_file") == name), root)
+    return jobs.stored_counts(spark, root)
 
 
 # ---------------------------------------------------------------- streams

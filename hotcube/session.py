@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,3 +45,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+#: Rows of a lookup table that every task may hold in memory.
+LOOKUP_ROWS = 200_000
+
+
+def lookup(df: DataFrame) -> DataFrame:
+    """One side of a join, computed once: sent to all tasks if it is small, so the other side need not move."""
+    held = materialize(df)
+    return F.broadcast(held) if held.count() <= LOOKUP_ROWS else held

@@ -5,12 +5,12 @@ source_file, received_at, line``), for example Parquet or text files landing in
 a folder.  Each micro-batch is parsed, clipped and binned exactly like the
 batch jobs.
 
-Running state lives in :class:`~hotcube.sources.tables.CommittedTable`
-sinks, written from ``foreachBatch``.  Every commit records the micro-batch
-id, and a batch that is replayed after a restart (Spark re-runs the last
-uncommitted batch from its checkpoint) finds its id already committed and is
-skipped, so no line is lost or counted twice.  The running counts are bounded
-by the number of grid cells, whatever the volume of the stream.
+Each micro-batch writes a folder of its own, named by its number, for the running
+counts, the hot spots and the alerts.  It starts from the counts of the batch
+before it.  A batch that is replayed after a restart overwrites its folders with
+the same contents, so no line is lost or counted twice.  The running counts are
+bounded by the number of grid cells, whatever the volume of the stream; folders
+of earlier batches can be removed at any time, except those of alerts.
 
 The quarantine of rejected lines is a plain append to a Parquet file sink,
 which is exactly-once through its own commit log.
@@ -18,6 +18,8 @@ which is exactly-once through its own commit log.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,13 +27,14 @@ from pyspark.sql import types as T
 from hotcube.grid import DEFAULT_GRID, GridSpec
 from hotcube.operators.cube import CELL
 from hotcube.plans.hotspots import HOTSPOT_COLUMNS, line_cells, line_counts, ranked_hotspots
-from hotcube.plans.jobs import add_counts
+from hotcube.plans.jobs import COUNT_SCHEMA, summed
+from hotcube.sources import folders
 from hotcube.sources.lines import parse_rejects
-from hotcube.sources.tables import CommittedTable
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
     T.StructField("received_at", T.TimestampNTZType()), T.StructField("line", T.StringType())])
+ALERT_SCHEMA = "lat_idx int, lon_idx int, t_idx int, alert_line_id long, alerted_at timestamp_ntz"
 WINDOW_SCHEMA = "day_start timestamp_ntz, lat_idx int, lon_idx int, t_idx int, point_count long"
 
 
@@ -50,36 +53,37 @@ def line_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _last_batch(table: CommittedTable) -> int:
-    return int(table.metadata().get("batch", -1))
-
-
+@dataclass
 class CellCountSink:
     """foreachBatch handler keeping running cell counts, and optionally hot spots and alerts."""
 
-    def __init__(self, spark: SparkSession, root: str, grid: GridSpec = DEFAULT_GRID,
-                 hotspots: bool = False, alert_threshold: int | None = None, k: int | None = None):
-        self.grid = grid
-        self.k = k
-        self.counts = CommittedTable(spark, f"{root}/counts", keep=2)
-        self.hot = CommittedTable(spark, f"{root}/hotspots", keep=2) if hotspots else None
-        self.alerts = CommittedTable(spark, f"{root}/alerts", keep=2) if alert_threshold else None
-        self.threshold = alert_threshold
+    spark: SparkSession
+    root: str
+    grid: GridSpec = DEFAULT_GRID
+    hotspots: bool = False
+    alert_threshold: int | None = None
+    k: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        counted = _last_batch(self.counts) >= batch_id
-        if self.alerts is not None and _last_batch(self.alerts) < batch_id and not counted:
-            # Alerts read the counts as they were before this batch, so they commit first.
-            new = first_crossings(batch, self.counts.read(), self.threshold, self.grid)
-            old = self.alerts.read()
-            merged = new if old is None else old.unionByName(new.join(old.select(*CELL), CELL, "left_anti"))
-            self.alerts.commit(merged, {"batch": batch_id})
-        if not counted:
-            merged = add_counts(self.counts.read(), line_counts(batch, self.grid))
-            self.counts.commit(merged, {"batch": batch_id})
-        if self.hot is not None and _last_batch(self.hot) < batch_id:
-            top = ranked_hotspots(self.counts.read(), self.grid, self.k)
-            self.hot.commit(top, {"batch": batch_id})
+        before = folders.newest(self.spark, f"{self.root}/counts", before=batch_id)
+        if self.alert_threshold:
+            new = first_crossings(batch, before, self.alert_threshold, self.grid)
+            folders.write(new, f"{self.root}/alerts", batch_id)
+        counts = line_counts(batch, self.grid)
+        now = folders.write(counts if before is None else summed(before.unionByName(counts)), f"{self.root}/counts", batch_id)
+        if self.hotspots:
+            folders.write(ranked_hotspots(now, self.grid, self.k), f"{self.root}/hotspots", batch_id)
+
+    def counts(self) -> DataFrame:
+        found = folders.newest(self.spark, f"{self.root}/counts")
+        return found if found is not None else self.spark.createDataFrame([], COUNT_SCHEMA)
+
+    def top(self) -> DataFrame:
+        found = folders.newest(self.spark, f"{self.root}/hotspots")
+        return found if found is not None else ranked_hotspots(self.counts(), self.grid, self.k)
+
+    def alerts(self) -> DataFrame:
+        return folders.everything(self.spark, f"{self.root}/alerts", ALERT_SCHEMA)
 
 
 def first_crossings(batch: DataFrame, stored: DataFrame | None, threshold: int,
@@ -115,22 +119,16 @@ def run_cell_stream(lines: DataFrame, root: str, grid: GridSpec = DEFAULT_GRID,
 
 
 def stream_cell_counts(lines: DataFrame, root: str, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    sink = run_cell_stream(lines, root, grid)
-    return sink.counts.read().select(*CELL, "point_count")
+    return run_cell_stream(lines, root, grid).counts().select(*CELL, "point_count")
 
 
 def stream_hotspots(lines: DataFrame, root: str, grid: GridSpec = DEFAULT_GRID, k: int | None = None) -> DataFrame:
-    sink = run_cell_stream(lines, root, grid, hotspots=True, k=k)
-    return sink.hot.read().select(*HOTSPOT_COLUMNS)
+    return run_cell_stream(lines, root, grid, hotspots=True, k=k).top().select(*HOTSPOT_COLUMNS)
 
 
 def stream_threshold_alerts(lines: DataFrame, root: str, threshold: int = 20,
                             grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    sink = run_cell_stream(lines, root, grid, alert_threshold=threshold)
-    table = sink.alerts.read()
-    if table is None:
-        return first_crossings(lines.sparkSession.createDataFrame([], LINE_SCHEMA), None, threshold, grid)
-    return table.select(*CELL, "alert_line_id", "alerted_at")
+    return run_cell_stream(lines, root, grid, alert_threshold=threshold).alerts()
 
 
 def stream_parse_rejects(lines: DataFrame, root: str) -> DataFrame:

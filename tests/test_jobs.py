@@ -9,8 +9,8 @@ from hotcube import queries
 from hotcube.operators.corrections import merge_trip_corrections
 from hotcube.plans import jobs
 from hotcube.plans.hotspots import hotspots, hotspots_from_lines, line_counts
+from hotcube.sources import folders
 from hotcube.sources.sinks import read_hotspots, write_hotspots
-from hotcube.sources.tables import CommittedTable
 
 
 def _lines(spark, sf):
@@ -47,17 +47,31 @@ def test_command_line_job_over_text_feed(spark, scratch):
     out = jobs.run_hotspots_job(spark, feed, f"{scratch}/hot.csv", f"{scratch}/rejects")
     rows = out.orderBy("rank").collect()
     assert len(rows) == 50 and rows[0]["z_score"] is not None
-    rejects = CommittedTable(spark, f"{scratch}/rejects").read()
+    rejects = folders.newest(spark, f"{scratch}/rejects")
     assert sorted(r["reason"] for r in rejects.collect()) == ["bad_time", "too_few_fields"]
     assert {r["line"] for r in rejects.collect()} == {"VendorID,pickup,dropoff,p,d,lon,lat", "1,2015-01-15 19:05:39,x"}
 
 
-def test_committed_table_versions(spark, scratch):
-    t = CommittedTable(spark, f"{scratch}/t")
-    assert t.read() is None and t.latest() is None
-    t.commit(spark.range(3), {"batch": 0})
-    t.commit(spark.range(5), {"batch": 1})
-    assert t.read().count() == 5 and t.metadata() == {"batch": 1} and t.versions() == [1, 2]
+def test_incomplete_folders_have_no_effect(spark, scratch):
+    root = f"{scratch}/t"
+    assert folders.newest(spark, root) is None and folders.everything(spark, root, "id long").count() == 0
+    folders.replace(spark.range(3), root)
+    folders.replace(spark.range(5), root)
+    assert folders.newest(spark, root).count() == 5 and folders.everything(spark, root, "id long").count() == 8
+    folders.write(spark.range(7), root, 8)
+    os.remove(f"{root}/{folders.folder_name(8)}/_SUCCESS")  # as if the run had died
+    assert folders.newest(spark, root).count() == 5
+    folders.write(spark.range(2), root, 8)
+    assert folders.newest(spark, root).count() == 2 and folders.newest(spark, root, before=8).count() == 5
+
+
+def test_a_file_that_was_cut_short_is_counted_again(spark, sf0001, scratch):
+    lines, root = _lines(spark, sf0001), f"{scratch}/state"
+    jobs.resumable_cell_counts(lines, root, stop_after=2)
+    os.remove(f"{root}/{max(folders.complete(spark, root))}/_SUCCESS")
+    counts, summary = jobs.resumable_cell_counts(lines, root)
+    assert _sorted(counts) == _sorted(line_counts(lines))
+    assert summary["files_done"] == lines.select("source_file").distinct().count()
 
 
 def test_resumable_counts_survive_stops(spark, sf001, scratch):
@@ -99,8 +113,8 @@ def test_ingest_rerun_replaces(spark, sf001, scratch):
     assert a.count() == b.count() == n_parsed
     assert _sorted(rej) == _sorted(queries.parse_rejects(spark, sf001))
     assert n_parsed + rej.count() == lines.count()
-    latest = CommittedTable(spark, f"{scratch}/ingest")
-    trips_dir = os.path.join(latest.data_path(latest.latest()), "kind=trip")
+    newest = max(folders.complete(spark, f"{scratch}/ingest"))
+    trips_dir = f"{scratch}/ingest/{newest}/kind=trip"
     assert any(p.startswith("pickup_date=") for p in os.listdir(trips_dir))
 
 
@@ -181,27 +195,25 @@ def test_text_feed_gives_same_hotspots_as_line_table(spark, sf001, scratch):
     from_table = jobs.run_hotspots_job(spark, f"{sf001}/trip_lines.parquet", f"{scratch}/p.csv", f"{scratch}/p_rej",
                                        input_format="parquet")
     assert _sorted(from_text) == _sorted(from_table)
-    assert CommittedTable(spark, f"{scratch}/t_rej").read().count() == \
-        CommittedTable(spark, f"{scratch}/p_rej").read().count()
+    assert folders.newest(spark, f"{scratch}/t_rej").count() == \
+        folders.newest(spark, f"{scratch}/p_rej").count()
 
 
 def test_stored_cube_is_partitioned_by_day(spark, sf001, scratch):
     root = f"{scratch}/cube"
     jobs.write_score_cube(line_counts(_lines(spark, sf001)), root)
-    table = CommittedTable(spark, root)
-    days = sorted(p for p in os.listdir(table.data_path(table.latest())) if p.startswith("t_idx="))
+    days = [p for p in os.listdir(f"{root}/{max(folders.complete(spark, root))}") if p.startswith("t_idx=")]
     assert len(days) == 31
 
 
 def test_validation_job_writes_clean_and_quarantine(spark, sf001, scratch):
     trips = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
-    checked = jobs.validate_trips_job(trips, f"{scratch}/clean", f"{scratch}/quarantine")
-    clean = CommittedTable(spark, f"{scratch}/clean").read()
-    quarantine = CommittedTable(spark, f"{scratch}/quarantine").read()
+    checked = jobs.validate_trips_job(trips, f"{scratch}/checked")
+    clean, quarantine = (checked.where(F.col("outcome") == part) for part in ("clean", "quarantine"))
     assert clean.count() + quarantine.count() == trips.count() == checked.count()
     assert clean.select("trip_id").distinct().count() == clean.count()
     assert quarantine.where(F.col("valid") & ~F.col("duplicate")).count() == 0
-    assert set(clean.columns) == set(trips.columns)
+    assert set(trips.columns) < set(clean.columns)
 
 
 def test_merge_job_reports_unknown_trips(spark, sf001, scratch):
@@ -209,6 +221,5 @@ def test_merge_job_reports_unknown_trips(spark, sf001, scratch):
     corrections = spark.read.parquet(f"{sf001}/trip_corrections.parquet")
     merged, unknown = jobs.merge_corrections_job(trips, corrections, f"{scratch}/trips")
     want = corrections.join(trips.select("trip_id").distinct(), "trip_id", "left_anti").count()
-    assert unknown == want > 0
-    assert CommittedTable(spark, f"{scratch}/trips").metadata()["unknown_trip_corrections"] == want
+    assert unknown.count() == want > 0
     assert merged.count() == merged.select("trip_id").distinct().count()

@@ -40,14 +40,14 @@ def test_counts_hotspots_and_alerts_after_restart(spark, sf001, scratch):
         return S.run_cell_stream(stream, root, hotspots=True, alert_threshold=20)
 
     lines, sink = _two_waves(spark, sf001, scratch, run)
-    assert _sorted(sink.counts.read()) == _sorted(line_counts(lines))
-    assert _sorted(sink.hot.read().select("rank", "lat_cell", "lon_cell", "t_idx", "z_score")) == \
+    assert _sorted(sink.counts()) == _sorted(line_counts(lines))
+    assert _sorted(sink.top().select("rank", "lat_cell", "lon_cell", "t_idx", "z_score")) == \
         _sorted(hotspots_from_lines(lines))
     pts = line_cells(lines, keep=("received_at",))
     nth = F.row_number().over(Window.partitionBy("lat_idx", "lon_idx", "t_idx").orderBy("received_at", "line_id"))
     want = pts.withColumn("n", nth).where(F.col("n") == 20).select(
         "lat_idx", "lon_idx", "t_idx", F.col("line_id").alias("alert_line_id"), F.col("received_at").alias("alerted_at"))
-    assert _sorted(sink.alerts.read()) == _sorted(want)
+    assert _sorted(sink.alerts()) == _sorted(want)
 
 
 def test_replayed_batch_is_not_counted_twice(spark, sf001, scratch):
@@ -55,7 +55,7 @@ def test_replayed_batch_is_not_counted_twice(spark, sf001, scratch):
     sink = S.CellCountSink(spark, f"{scratch}/s")
     sink(lines, 0)
     sink(lines, 0)
-    assert _sorted(sink.counts.read()) == _sorted(line_counts(lines))
+    assert _sorted(sink.counts()) == _sorted(line_counts(lines))
 
 
 def test_rejects_once_after_restart(spark, sf001, scratch):
