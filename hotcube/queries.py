@@ -22,7 +22,7 @@ from hotcube.operators.points import bin_space as bin_space_of
 from hotcube.operators.points import bin_time as bin_time_of
 from hotcube.operators.points import clip_envelope as clip_of
 from hotcube.operators.points import label_cells as label_of
-from hotcube.plans import advanced, analyses as an, jobs, patterns
+from hotcube.plans import advanced, analyses as an, demand, jobs, patterns, significance
 from hotcube.plans import hotspots as hs
 from hotcube.session import materialize, work_dir
 from hotcube.sources import lines as src
@@ -144,6 +144,10 @@ def significant_cells(spark, tables):
     return an.significant_cells(_line_scores(spark, tables))
 
 
+def hotspots_controlled(spark, tables):
+    return significance.hotspots_controlled(_line_scores(spark, tables))
+
+
 def hotspot_report(spark, tables):
     return an.hotspot_report(_line_scores(spark, tables))
 
@@ -349,6 +353,11 @@ def hotspots_after_corrections(spark, tables):
     return hs.hotspots(corr.merge_trip_corrections(_trips(spark, tables), table(spark, tables, "trip_corrections")))
 
 
+def trips_as_of(spark, tables):
+    """Every version of every trip, with the time it was valid."""
+    return jobs.trip_history_job(_trips(spark, tables), table(spark, tables, "trip_corrections"), work_dir(spark, "history"))
+
+
 def correction_count_delta(spark, tables):
     return corr.correction_count_delta(_trips(spark, tables), table(spark, tables, "trip_corrections"))
 
@@ -416,3 +425,13 @@ def grid_autocorrelation(spark, tables):
 
 def pickup_surges(spark, tables):
     return patterns.pickup_surges(_trips(spark, tables))
+
+
+# ---------------------------------------------------------------- demand over time
+
+def count_change_points(spark, tables):
+    return demand.count_change_points(_trips(spark, tables))
+
+
+def demand_spells(spark, tables):
+    return demand.demand_spells(_trips(spark, tables))

@@ -638,6 +638,54 @@ SELECT lat_idx, lon_idx, days_hot, mean_z, slope, corr,
 FROM per""")
 
 
+SQL["trips_as_of"] = """
+WITH trips AS (SELECT DISTINCT trip_id, ingested_at, pickup_ts, pickup_lon, pickup_lat, passenger_count FROM taxi_trips),
+changes AS (
+  SELECT c.*, lower(trim(action)) = 'delete' AS gone, greatest(corrected_at, ingested_at) AS starts
+  FROM trip_corrections c JOIN (SELECT DISTINCT trip_id, ingested_at FROM trips) USING (trip_id)
+  WHERE lower(trim(action)) IN ('update', 'delete')
+),
+instants AS (SELECT trip_id, ingested_at AS moment FROM trips UNION SELECT trip_id, starts FROM changes),
+states AS (
+  SELECT i.trip_id, i.moment, coalesce(bool_or(gone), FALSE) AS gone,
+    arg_max(new_pickup_ts, (corrected_at, correction_id)) FILTER (WHERE NOT gone AND new_pickup_ts IS NOT NULL) AS ts,
+    arg_max(new_pickup_lon, (corrected_at, correction_id)) FILTER (WHERE NOT gone AND new_pickup_lon IS NOT NULL) AS lon,
+    arg_max(new_pickup_lat, (corrected_at, correction_id)) FILTER (WHERE NOT gone AND new_pickup_lat IS NOT NULL) AS lat,
+    arg_max(new_passenger_count, (corrected_at, correction_id)) FILTER (WHERE NOT gone AND new_passenger_count IS NOT NULL) AS people
+  FROM instants i LEFT JOIN changes c ON c.trip_id = i.trip_id AND c.starts <= i.moment GROUP BY ALL
+),
+versions AS (
+  SELECT s.trip_id, moment, gone, coalesce(ts, pickup_ts) AS pickup_ts, coalesce(lon, pickup_lon) AS pickup_lon,
+    coalesce(lat, pickup_lat) AS pickup_lat, coalesce(people, passenger_count) AS passenger_count
+  FROM states s JOIN trips USING (trip_id)
+),
+ended AS (SELECT trip_id, min(moment) AS gone_at FROM versions WHERE gone GROUP BY trip_id),
+marked AS (
+  SELECT v.*, gone_at, row_number() OVER w = 1 OR lag((pickup_ts, pickup_lon, pickup_lat, passenger_count)) OVER w
+    IS DISTINCT FROM (pickup_ts, pickup_lon, pickup_lat, passenger_count) AS starts
+  FROM versions v LEFT JOIN ended USING (trip_id) WHERE NOT gone WINDOW w AS (PARTITION BY trip_id ORDER BY moment)
+)
+SELECT trip_id, moment AS valid_from, coalesce(lead(moment) OVER (PARTITION BY trip_id ORDER BY moment), gone_at) AS valid_to,
+  pickup_ts, pickup_lon, pickup_lat, passenger_count
+FROM marked WHERE starts"""
+
+
+SQL["demand_spells"] = f"""
+WITH pts AS (
+  SELECT DISTINCT trip_id, pickup_ts AS ts, {PICKUP_CELL_EXPR} FROM taxi_trips WHERE {PICKUP_INSIDE} AND pickup_ts IS NOT NULL
+),
+marked AS (
+  SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 30 MINUTE, TRUE) AS starts
+  FROM pts WINDOW w AS (PARTITION BY lat_idx, lon_idx ORDER BY ts)
+),
+numbered AS (
+  SELECT *, sum(starts::INTEGER) OVER (PARTITION BY lat_idx, lon_idx ORDER BY ts, NOT starts ROWS UNBOUNDED PRECEDING) AS spell
+  FROM marked
+)
+SELECT lat_idx, lon_idx, min(ts) AS first_pickup, max(ts) AS last_pickup, count(*) AS point_count
+FROM numbered GROUP BY lat_idx, lon_idx, spell"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL."""
     return dict(SQL)
