@@ -22,7 +22,7 @@ from hotcube.operators.points import bin_space as bin_space_of
 from hotcube.operators.points import bin_time as bin_time_of
 from hotcube.operators.points import clip_envelope as clip_of
 from hotcube.operators.points import label_cells as label_of
-from hotcube.plans import advanced, analyses as an, demand, jobs, patterns, significance
+from hotcube.plans import advanced, analyses as an, demand, jobs, patterns, places, significance
 from hotcube.plans import hotspots as hs
 from hotcube.session import materialize, work_dir
 from hotcube.sources import lines as src
@@ -435,3 +435,17 @@ def count_change_points(spark, tables):
 
 def demand_spells(spark, tables):
     return demand.demand_spells(_trips(spark, tables))
+
+
+# ---------------------------------------------------------------- places compared
+
+def flow_importance(spark, tables):
+    return places.flow_importance(_trips(spark, tables))
+
+
+def equal_count_regions(spark, tables):
+    return places.equal_count_regions(_trips(spark, tables))
+
+
+def next_pickup_matches(spark, tables):
+    return places.next_pickup_matches(_trips(spark, tables))
