@@ -58,8 +58,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    hits = benchmark_hits(F.col("text"), read(spark, sf_dir, "benchmark"))
-    return docs.where(F.size(hits["items"]) == 0)
+    return benchmark_hits(docs, read(spark, sf_dir, "benchmark")).where(F.size("found.starts") == 0).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,27 +6,33 @@ words it says how far the search may jump, since no pattern can end sooner.
 Where the jump is zero, the pair picks a bucket of patterns with that ending,
 and a direct comparison confirms the occurrence.
 
-Documents stay where they are; only patterns are sent to the executors.  They
-are sent in blocks of bounded size, and all documents pass each block, so the
-benchmark may be of any size.
+Documents stay where they are; only patterns are sent to the executors.  A large
+benchmark is sent in blocks of bounded size.  What one block finds is written
+before the next one is sent, so only one block is in memory at a time.
 
 Edge cases: null texts have no words.  Items with the same text are all found.
-Repeated rows are searched alike; rows of one item id count as one item.
+Repeated rows are searched alike; rows of one item id count as one item.  Items
+without an id are found like others, but have no place in the list of ids.  Very
+long texts are searched whole, in time that grows with their length.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotcube.llm.scratch import stored
+
 WINDOW_WORDS = 10
 #: Benchmark text, in bytes, that is sent to the executors at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 FOUND = "n_words long, starts array<int>, ends array<int>, items array<string>"
 #: Upper-case letters become lower-case, all other ASCII characters but digits become blanks.
 _WORDS = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
@@ -46,15 +52,15 @@ class _Patterns:
         self.block = min(2, length)
         self.furthest = length - self.block + 1
         self.jump: dict[tuple, int] = {}
-        self.endings: dict[tuple, dict[tuple, set[str]]] = defaultdict(dict)
+        self.endings: dict[tuple, dict[tuple, set[str | None]]] = defaultdict(dict)
 
-    def add(self, pattern: tuple, item: str) -> None:
+    def add(self, pattern: tuple, item: str | None) -> None:
         for end in range(self.block, self.length + 1):
             part = pattern[end - self.block:end]
             self.jump[part] = min(self.jump.get(part, self.furthest), self.length - end)
         self.endings[pattern[-self.block:]].setdefault(pattern, set()).add(item)
 
-    def search(self, text: list[bytes]) -> Iterator[tuple[int, set[str]]]:
+    def search(self, text: list[bytes]) -> Iterator[tuple[int, set[str | None]]]:
         """Where each occurrence starts, and the items it belongs to."""
         at, size, jump, furthest = self.length, len(text), self.jump.get, self.furthest
         while at <= size:
@@ -69,7 +75,7 @@ class _Patterns:
             at += 1
 
 
-def pattern_tables(items: list[tuple[str, bytes | None]], window_words: int = WINDOW_WORDS) -> list[_Patterns]:
+def pattern_tables(items: list[tuple[str | None, bytes | None]], window_words: int = WINDOW_WORDS) -> list[_Patterns]:
     tables: dict[int, _Patterns] = {}
     for item, text in items:
         found = words(text)
@@ -91,7 +97,7 @@ def occurrences(text: bytes | None, tables: list[_Patterns]) -> tuple[int, list[
             if owners is not last:
                 items |= owners
                 last = owners
-    return len(found), merged(spans), items
+    return len(found), merged(spans), items - {None}
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -107,43 +113,56 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> list[DataFrame]:
     """The benchmark in parts of about ``BLOCK_BYTES`` each, by a hash of text and id."""
     rows = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).cast("binary").alias("text")).where(
-        "item is not null and text is not null")
+        "text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, ceil(size / BLOCK_BYTES))
     return [rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k) for k in range(n)]
 
 
-def _searched(text: Column, earlier: Column, block: DataFrame, window_words: int) -> Column:
-    """What was found earlier, and what of this block of the benchmark occurs."""
-    tables = pattern_tables([(r["item"], bytes(r["text"])) for r in block.toLocalIterator()], window_words)
-    sent = SparkSession.active().sparkContext.broadcast(tables)
-
+def _search(sent: Broadcast):
     @F.pandas_udf(FOUND)
-    def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        for texts, known in batches:
-            rows = []
-            for text, starts, ends, before in zip(texts, known["starts"], known["ends"], known["items"]):
-                n, spans, items = occurrences(text, sent.value)
-                spans = merged([*spans, *zip(starts, ends)])
-                rows.append((n, [s for s, _ in spans], [e for _, e in spans], sorted(items.union(before))))
-            yield pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            found = (occurrences(text, sent.value) for text in texts)
+            yield pd.DataFrame([(n, [s for s, _ in spans], [e for _, e in spans], sorted(items)) for n, spans, items in found],
+                               columns=["n_words", "starts", "ends", "items"])
+
+    return search
+
 
-    return search(text.cast("binary"), earlier)
+def _joined(parts: pd.Series) -> pd.DataFrame:
+    """What several blocks found in one text."""
+    rows = []
+    for found in parts:
+        spans = merged([(int(s), int(e)) for f in found for s, e in zip(f["starts"], f["ends"])])
+        rows.append((max(f["n_words"] for f in found), [s for s, _ in spans], [e for _, e in spans],
+                     sorted({i for f in found for i in f["items"]})))
+    return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
 
-def benchmark_hits(text: Column, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text",
-                   window_words: int = WINDOW_WORDS) -> Column:
-    """What of a benchmark occurs in a text column.
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
+                   item_text: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Every document as ``doc``, a struct of its columns, and what of a benchmark occurs in it as ``found``.
 
-    A struct of ``n_words``, the stretches of words inside occurrences as
-    ``starts`` and ``ends`` (exclusive), and the ids of the ``items`` found,
-    sorted as strings.
+    ``found`` has ``n_words``, the stretches of words inside occurrences as
+    ``starts`` and ``ends`` (exclusive), and the ids of the ``items`` found, sorted
+    as strings.
     """
-    found = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("starts"),
-                     F.array().cast("array<int>").alias("ends"), F.array().cast("array<string>").alias("items"))
-    for block in benchmark_blocks(benchmark, item_id, item_text):
-        found = _searched(text, found, block, window_words)
-    return found
+    rows, parts = docs.select(F.struct("*").alias("doc")), []
+    blocks = benchmark_blocks(benchmark, item_id, item_text)
+    if len(blocks) > 1:
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "searched")
+    for block in blocks:
+        tables = pattern_tables([(r["item"], bytes(r["text"])) for r in block.toLocalIterator()], window_words)
+        sent = docs.sparkSession.sparkContext.broadcast(tables)
+        found = _search(sent)(F.col("doc")[text].cast("binary")).alias("found")
+        if len(blocks) == 1:
+            return rows.select("doc", found)
+        hits = rows.select("row", found)  # the first block also tells the number of words of every text
+        parts.append(stored(hits.where(F.size("found.starts") > 0) if parts else hits, "hits"))
+        sent.destroy()
+    together = reduce(DataFrame.unionByName, parts).groupBy("row").agg(F.collect_list("found").alias("parts"))
+    return rows.join(together, "row").select("doc", F.pandas_udf(_joined, FOUND)("parts").alias("found"))
 
 
 def hit_words(found: Column) -> Column:

@@ -13,7 +13,8 @@ once, after each task has dropped its own repeats.  From there on, rows carry a
 different blocks themselves; if two blocks ever share one, all are keyed anew.
 
 Edge cases: null and blank texts are equal to each other.  Repeated rows are
-copies, of which one stays.  A null id sorts before all others.
+copies, of which one stays.  A null id sorts before all others.  Very long texts are
+many blocks, which are named in separate rows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotcube.llm.lookup import with_group
 from hotcube.llm.scratch import stored
 
 BLOCK_CHARS = 4096
@@ -95,7 +97,8 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def _groups(rows: DataFrame, identities: DataFrame) -> DataFrame:
     named = stored(rows.join(identities, "row"), "identities")
     first = F.min(F.struct((-F.col("chars")).alias("fewer"), "doc_id", "row")).alias("first")
-    groups = named.groupBy("blocks", "name").agg(F.count("*").alias("group_size"), first)
-    return named.join(groups, ["blocks", "name"]).select(
+    named = named.withColumn("text", F.struct("blocks", "name"))
+    groups = stored(named.groupBy("text").agg(F.count("*").alias("group_size"), first), "groups")
+    return with_group(named, groups, "text", "group_size", "row").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")

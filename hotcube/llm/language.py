@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 ORDER = 4
 #: Labelled documents that are read per language to fit its model; their whole texts count.
 SAMPLE_PER_LANGUAGE = 400
+#: Rows that are ranked for the sample, in multiples of its size.
+SPARE = 4
 UNDETERMINED = "und"
 #: Part of the sample kept back to set the rejection limits: one document in this many.
 CALIBRATION_SHARE = 5
@@ -85,7 +87,12 @@ class LanguageModels:
         return size, total / np.maximum(size, 1)[:, None]
 
     def decide(self, texts: list[str | None]) -> pd.DataFrame:
-        """Language, score from 0 to 1 and rejection of every text."""
+        """Language, score from 0 to 1 and rejection of every text.
+
+        Language and rejection rest on the whole text.  The score says how likely the
+        language is against the others; since neighbouring characters depend on each
+        other, it weighs the mean difference like that of 200 characters at most.
+        """
         if not self.languages:
             return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0, "rejected": True})
         letters = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
@@ -237,13 +244,19 @@ def fit_language_models(labelled: DataFrame, doc_id: str = "doc_id", text: str =
     """Fit one model per value of ``lang`` from at most ``sample_per_language`` documents of each.
 
     The sample is the rows whose hashed ids come first, so it is the same on
-    every run.  Only those rows' texts are read.  N-grams are counted by the
+    every run.  Rows that cannot be among them are left out before they are ranked,
+    so the ranking does not grow with the input.  Rows without an id are not
+    learned from.  Only the sample's texts are read.  N-grams are counted by the
     executors; the driver receives the counts and the calibration texts, both
     bounded by the sample.
     """
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"))
-              .where("lang is not null and doc_id is not null")
+    known = labelled.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang")).where(
+        "lang is not null and doc_id is not null")
+    share = SPARE * sample_per_language / F.col("n")  # of all hashes, from the lowest on
+    early = known.join(F.broadcast(known.groupBy("lang").agg(F.count("*").alias("n"))), "lang").where(
+        F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= share)
+    chosen = (early.drop("n")
               .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample_per_language)
               .withColumn("held_back", F.col("place") % CALIBRATION_SHARE == 0).drop("place"))
     texts = (labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")

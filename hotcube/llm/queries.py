@@ -60,12 +60,10 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items, and of which items."""
-    hits = benchmark_hits(F.col("text"), read(spark, sf_dir, "benchmark"))
-    found = read(spark, sf_dir, "documents").select("doc_id", hits.alias("found"))
+    found = benchmark_hits(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
     return found.select(
-        "doc_id", "found.n_words", hit_words(F.col("found")).alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
-        (F.size("found.items") > 0).alias("contaminated"))
+        "doc.doc_id", "found.n_words", hit_words(F.col("found")).alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256")).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def word_tokenizer() -> str:

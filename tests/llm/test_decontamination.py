@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from hotcube.llm import decontamination
@@ -34,21 +35,40 @@ def test_search_equals_trying_every_window():
                 assert (n, sum(e - s for s, e in spans), found) == simple(text, items, size)
 
 
-def test_rows_in_one_block_and_in_several(spark, monkeypatch):
+@pytest.mark.parametrize("block", [decontamination.BLOCK_BYTES, 20])
+def test_rows_in_one_block_and_in_several(spark, monkeypatch, block):
     passage = "one two three four five six seven eight nine ten eleven"
-    items = [(7, passage), (10, passage.upper()), (7, passage), (3, "short, item"), (4, None), (5, "...")]
+    items = [(7, passage), (10, passage.upper()), (7, passage), (3, "short, item"), (4, None), (5, "..."), (None, "no id")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    rows = [(1, f"so {passage} it goes"), (2, "a Short item"), (3, None), (4, ""), (5, "nothing of it"), (5, "nothing of it")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for block in (decontamination.BLOCK_BYTES, 20):
-        monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
-        found = docs.select("doc_id", benchmark_hits(F.col("text"), benchmark).alias("f")).select(
-            "doc_id", "f.n_words", hit_words(F.col("f")).alias("hit"), "f.items").collect()
-        assert [(r["n_words"], r["hit"], r["items"]) for r in found] == [
-            (14, 11, ["10", "7"]), (3, 2, ["3"]), (0, 0, []), (0, 0, []), (3, 0, []), (3, 0, [])]
+    rows = [(1, f"so {passage} it goes"), (2, "a Short item"), (3, None), (4, ""), (5, "nothing of it"), (5, "nothing of it"),
+            (6, "it has No ID")]
+    docs = spark.createDataFrame(rows, "found long, row string")
+    sent, freed, broadcast = [], [], type(spark.sparkContext).broadcast
+
+    def counted(context, tables):
+        assert len(sent) == len(freed)  # one block at a time
+        sent.append(broadcast(context, tables))
+        destroy = sent[-1].destroy
+        monkeypatch.setattr(sent[-1], "destroy", lambda: (freed.append(1), destroy()), raising=False)
+        return sent[-1]
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", counted)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    found = benchmark_hits(docs, benchmark, text="row").select(
+        "doc.found", "found.n_words", hit_words(F.col("found")).alias("hit"), "found.items").collect()
+    assert len(sent) > 1 or block > 20
+    assert sorted((r["found"], r["n_words"], r["hit"], r["items"]) for r in found) == [
+        (1, 14, 11, ["10", "7"]), (2, 3, 2, ["3"]), (3, 0, 0, []), (4, 0, 0, []), (5, 3, 0, []), (5, 3, 0, []), (6, 4, 2, [])]
+
+
+def test_very_long_texts_are_searched_whole():
+    tables = pattern_tables([("x", b"the last ten words of a very long text are")])
+    text = b"word " * 1_000_000 + b"the last ten words of a very long text are"
+    assert occurrences(text, tables) == (1_000_010, [(1_000_000, 1_000_010)], {"x"})
 
 
 def test_empty_benchmark(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
-    assert docs.select(benchmark_hits(F.col("text"), nothing).alias("f")).first()["f"]["items"] == []
+    assert benchmark_hits(docs, nothing).first()["found"]["items"] == []
+    assert benchmark_hits(docs.limit(0), nothing).count() == 0
