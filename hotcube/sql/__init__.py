@@ -686,6 +686,33 @@ SELECT lat_idx, lon_idx, min(ts) AS first_pickup, max(ts) AS last_pickup, count(
 FROM numbered GROUP BY lat_idx, lon_idx, spell"""
 
 
+def _release_level(cell: str, n_lat: int, n_lon: int, unit: str, source: str, name: str) -> str:
+    return f"""
+{name}_groups AS (
+  SELECT *, {cell}e0 AS cell_deg,
+    least(floor((pickup_lat - 40.5e0) / {cell}e0), {n_lat - 1})::INTEGER AS from_lat_idx,
+    least(floor((pickup_lon - -74.25e0) / {cell}e0), {n_lon - 1})::INTEGER AS from_lon_idx,
+    least(floor((dropoff_lat - 40.5e0) / {cell}e0), {n_lat - 1})::INTEGER AS to_lat_idx,
+    least(floor((dropoff_lon - -74.25e0) / {cell}e0), {n_lon - 1})::INTEGER AS to_lon_idx,
+    date_trunc('{unit}', pickup_ts)::TIMESTAMP AS period_start
+  FROM {source}
+),
+{name} AS (
+  SELECT *, count(*) OVER (PARTITION BY from_lat_idx, from_lon_idx, to_lat_idx, to_lon_idx, period_start) AS trips FROM {name}_groups
+),
+{name}_left AS (SELECT trip_id, pickup_ts, pickup_lat, pickup_lon, dropoff_lat, dropoff_lon FROM {name} WHERE trips < 5)"""
+
+
+SQL["anonymous_trip_release"] = f"""
+WITH trips AS (
+  SELECT DISTINCT trip_id, pickup_ts, pickup_lat, pickup_lon, dropoff_lat, dropoff_lon FROM taxi_trips
+  WHERE {PICKUP_INSIDE} AND {PICKUP_INSIDE.replace("pickup", "dropoff")} AND pickup_ts IS NOT NULL
+),""" + ",".join([_release_level("0.01", 40, 55, "hour", "trips", "fine"), _release_level("0.02", 20, 28, "day", "fine_left", "middle"),
+                  _release_level("0.04", 10, 14, "month", "middle_left", "coarse")]) + " UNION ALL ".join(f"""
+SELECT DISTINCT cell_deg, from_lat_idx, from_lon_idx, to_lat_idx, to_lon_idx, period_start, trips FROM {name} WHERE trips >= 5"""
+                                                                                              for name in ("fine", "middle", "coarse"))
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL."""
     return dict(SQL)
