@@ -22,7 +22,7 @@ from hotcube.operators.points import bin_space as bin_space_of
 from hotcube.operators.points import bin_time as bin_time_of
 from hotcube.operators.points import clip_envelope as clip_of
 from hotcube.operators.points import label_cells as label_of
-from hotcube.plans import advanced, analyses as an, demand, jobs, patterns, places, release, significance
+from hotcube.plans import advanced, analyses as an, demand, density, jobs, patterns, places, release, significance
 from hotcube.plans import hotspots as hs
 from hotcube.session import materialize, work_dir
 from hotcube.sources import lines as src
@@ -453,3 +453,7 @@ def next_pickup_matches(spark, tables):
 
 def anonymous_trip_release(spark, tables):
     return release.anonymous_trip_release(_trips(spark, tables))
+
+
+def pickup_density_clusters(spark, tables):
+    return density.pickup_density_clusters(_trips(spark, tables))
