@@ -1,14 +1,15 @@
 """Passages that documents share, word for word or with small changes.
 
-Hashes of five words in a row are the seeds; of each dozen the smallest is kept,
-so any 16 equal words share one.  The first document that holds a seed stands for
+Hashes of five words in a row are the seeds; of any ten the smallest is kept,
+so any 14 equal words share one.  The first document that holds a seed stands for
 all that do, which gives each document few partners even where very many share
 a passage.  Since the parts of a passage may first occur in different documents,
 stretches as long as the shortest passage link to their first holder too; only
 those are hashed whose every seed occurs elsewhere.  The seeds that two partners share are chained: a Fenwick tree over
 places in the one text finds, for each seed, the best chain before it, counting
-seeds against the words skipped.  Each chain is then aligned word by word, which
-decides how far the passage reaches and how similar both sides are.  A chain that
+seeds against the words skipped.  Each chain is widened over equal words and single
+changes for as long as these pay, and then aligned word by word, which tells how
+similar both sides are.  A chain that
 is not similar enough is split at its widest gap, and each part is judged again,
 so other text between two passages costs neither of them.  Only seeds and pairs of partners are joined one by one; a text moves once for each partner.
 
@@ -33,21 +34,22 @@ from hotcube.llm.decontamination import words
 from hotcube.llm.scratch import stored
 
 SEED_WORDS = 5
-WINDOW = 12
+WINDOW = 10
 LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
 #: Seeds that partners must share.
 LEAST_SEEDS = 2
 #: What a skipped word costs, if a shared seed counts 1.
-GAP_COST = 0.02
-#: Words beside a chain into which a passage may reach: no seed need lie in so few.
-BESIDE = SEED_WORDS + WINDOW + 7
+GAP_COST = 0.01
+#: Words looked at beyond the end of a passage to see whether it goes on, and words that may be missing there.
+AHEAD, SHIFTS = 40, 2
+_SHIFTED = np.r_[0:SHIFTS + 1, 1:SHIFTS + 1][:, None]
 PASSAGES = "array<struct<start int, end int, source_start int, source_end int, similarity double>>"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _chosen(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all five words in a row, and the place of the smallest in each dozen."""
+    """Hashes of all five words in a row, and the place of the smallest of any ten."""
     n = len(found) - SEED_WORDS + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -71,9 +73,9 @@ def stretches(found: np.ndarray, common: np.ndarray, size: int) -> np.ndarray:
     if len(found) < size:
         return np.zeros(0, np.int64)
     rolled, chosen = _chosen(found)
-    dozens = size - SEED_WORDS - WINDOW + 2  # those inside a stretch, which other text around it does not change
+    tens = size - SEED_WORDS - WINDOW + 2  # those inside a stretch, which other text around it does not change
     rare = np.r_[0, np.cumsum(~np.isin(rolled[chosen], common))]
-    starts = np.flatnonzero(rare[dozens:] == rare[:-dozens])
+    starts = np.flatnonzero(rare[tens:] == rare[:-tens])
     hashed = np.zeros(len(starts), np.uint64)
     for k in (*range(0, size - SEED_WORDS, SEED_WORDS), size - SEED_WORDS):
         hashed = (hashed ^ rolled[starts + k].view(np.uint64)) * _FACTOR
@@ -167,13 +169,39 @@ def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     return distance
 
 
-def align(a: np.ndarray, b: np.ndarray, core_a: tuple[int, int], core_b: tuple[int, int]) -> tuple[int, int, int, int, float]:
-    """Widen the chained cores of two stretches over equal words, and compare them."""
+def reach(a: np.ndarray, b: np.ndarray, least_similarity: float = LEAST_SIMILARITY) -> tuple[int, int]:
+    """How many words two texts go on alike from their start, in each of them.
+
+    A word that differs, is missing or was added must be made up for by half as
+    many equal ones as would keep the stretch at ``least_similarity``, since
+    changes may lie close together at the end of a passage that is similar as a whole.
+    """
+    cost = least_similarity / max(1 - least_similarity, 1e-9) / 2
+    i = j = 0
+    while True:
+        x, y = a[i:i + AHEAD + SHIFTS], b[j:j + AHEAD + SHIFTS]
+        n = min(len(x), len(y), AHEAD)
+        if not n:
+            return i, j
+        same = np.zeros((2 * SHIFTS + 1, n), bool)
+        for k in range(SHIFTS + 1):
+            same[k, :len(y) - k] = x[:min(n, max(len(y) - k, 0))] == y[k:k + n]
+            if k:
+                same[SHIFTS + k, :len(x) - k] = y[:min(n, max(len(x) - k, 0))] == x[k:k + n]
+        gains = np.cumsum(np.where(same, 1.0, -cost), axis=1) - cost * _SHIFTED
+        way, last = divmod(int(gains.argmax()), n)
+        if gains[way, last] <= 0:
+            return i, j
+        i += last + 1 + max(way - SHIFTS, 0)
+        j += last + 1 + (way if way <= SHIFTS else 0)
+
+
+def align(a: np.ndarray, b: np.ndarray, core_a: tuple[int, int], core_b: tuple[int, int],
+          least_similarity: float = LEAST_SIMILARITY) -> tuple[int, int, int, int, float]:
+    """Widen the chained cores of two texts as far as these are alike, and compare them."""
     (a0, a1), (b0, b1) = core_a, core_b
-    while a0 and b0 and a[a0 - 1] == b[b0 - 1]:
-        a0, b0 = a0 - 1, b0 - 1
-    while a1 < len(a) and b1 < len(b) and a[a1] == b[b1]:
-        a1, b1 = a1 + 1, b1 + 1
+    before, after = reach(a[:a0][::-1], b[:b0][::-1], least_similarity), reach(a[a1:], b[b1:], least_similarity)
+    a0, b0, a1, b1 = a0 - before[0], b0 - before[1], a1 + after[0], b1 + after[1]
     x, y = a[a0:a1], b[b0:b1]
     n = min(len(x), len(y))
     differ = np.flatnonzero(x[:n] != y[:n])
@@ -189,17 +217,19 @@ def passages(a: np.ndarray, b: np.ndarray, least_words: int = LEAST_WORDS,
     known, first = np.unique(theirs, return_index=True)
     at = np.minimum(np.searchsorted(known, ours), len(known) - 1)
     same = known[at] == ours
-    parts = list(chains(here[same].tolist(), there[first[at[same]]].tolist()))
+    parts = list(chains(here[same].tolist(), there[first[at[same]]].tolist()))[::-1]
+    found: list[tuple[int, int, int, int]] = []
     while parts:
         part = parts.pop()
         (i0, j0), (i1, j1) = part[0], part[-1]
-        i, j = max(0, i0 - BESIDE), max(0, j0 - BESIDE)
-        a0, a1, b0, b1, alike = align(a[i:i1 + SEED_WORDS + BESIDE], b[j:j1 + SEED_WORDS + BESIDE],
-                                      (i0 - i, i1 - i + SEED_WORDS), (j0 - j, j1 - j + SEED_WORDS))
-        if a1 - a0 < least_words:
+        if any(a0 <= i0 and i1 < a1 and b0 <= j0 and j1 < b1 for a0, a1, b0, b1 in found):
+            continue  # a passage found before reaches over this chain
+        *place, alike = align(a, b, (i0, i1 + SEED_WORDS), (j0, j1 + SEED_WORDS), least_similarity)
+        if place[1] - place[0] < least_words:
             continue
         if alike >= least_similarity:
-            yield a0 + i, a1 + i, b0 + j, b1 + j, alike
+            found.append(tuple(place))
+            yield *place, alike
         elif len(part) > 1:
             gaps = [max(i - h, j - t) for (h, t), (i, j) in pairwise(part)]
             cut = gaps.index(max(gaps)) + 1

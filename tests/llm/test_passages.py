@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from hotcube.llm.passages import chains, edit_distance, passages, shared_passages
+from hotcube.llm.passages import chains, edit_distance, passages, reach, shared_passages
 
 rng = random.Random(9)
 text = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
@@ -59,6 +59,40 @@ def test_planted_passages_are_found(spark):
     assert two[0]["start"] <= 16 and two[0]["end"] >= 124 and 0.9 < two[0]["similarity"] < 1
 
 
+def changed(words, part):
+    """The words with a part of them replaced, left out or followed by another one, at random places."""
+    out = list(words)
+    for k in sorted(rng.sample(range(len(words)), round(part * len(words))), reverse=True):
+        out[k:k + 1] = rng.choice([text(1), text(1), [], [out[k], *text(1)]])
+    return out
+
+
+def test_most_changed_passages_are_found(spark):
+    rows, planted = [], {}
+    for k in range(300):
+        size, part = rng.randint(60, 200), rng.uniform(0.05, 0.2)
+        one = text(size)
+        other = changed(one, part)
+        if 1 - table_distance(one, other) / max(len(one), len(other)) >= 0.8:
+            planted[2 * k + 1] = 2 * k
+        rows += [(2 * k, [*text(60), *one, *text(60)]), (2 * k + 1, [*text(30), *other, *text(90)])]
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in rows], "doc_id long, text string").coalesce(1)
+    found = shared_passages(docs).collect()
+    pairs = {(r["doc_id"], r["source_id"]) for r in found}
+    assert all(d == s + 1 and s % 2 == 0 for d, s in pairs) and all(r["similarity"] >= 0.8 for r in found)
+    assert len(planted) > 250 and len(pairs & set(planted.items())) >= 0.95 * len(planted)
+
+
+def test_a_text_goes_on_over_single_changes():
+    a = np.arange(100, dtype="<u2")
+    other = lambda n: np.arange(1000, 1000 + n, dtype="<u2")
+    assert reach(a, a) == (100, 100) and reach(a, other(90)) == (0, 0) and reach(a[:0], a) == (0, 0)
+    assert reach(a, np.r_[a[:30], other(1), a[31:60], other(50)]) == (60, 60)
+    assert reach(a, np.r_[a[:30], a[31:60], other(50)]) == (60, 59)
+    assert reach(a, np.r_[a[:30], other(2), a[30:60], other(50)]) == (60, 62)
+    assert reach(a, np.r_[a[:30], other(1), a[31:60]], 1.0) == (30, 30)
+
+
 def test_a_passage_made_of_two_earlier_parts(spark):
     first, second = text(30), text(30)
     rows = [(0, [*text(40), *first]), (1, [*text(40), *second]), (2, [*text(9), *first, *second]), (3, [*first, *second, *text(9)])]
