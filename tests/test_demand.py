@@ -63,6 +63,25 @@ def test_a_pause_of_exactly_half_an_hour_ends_nothing(spark):
                       ("2015-01-31 11:30:00.000001", "2015-01-31 11:30:00.000001", 2)]
 
 
+def test_spells_equal_walking_through_the_pickups(spark):
+    # Made-up trips at two places, one far busier than the other, with pauses down to the microsecond.
+    rng = np.random.default_rng(5)
+    minute = 60_000_000
+    gaps = rng.choice([0, 1, minute, 29 * minute, 30 * minute - 1, 30 * minute, 30 * minute + 1, 95 * minute], 600)
+    at = np.cumsum(gaps) + 1_420_070_400_000_000
+    busy = rng.random(600) < 0.9
+    rows = [(k, int(t), 40.755 if b else 40.605) for k, (t, b) in enumerate(zip(at, busy))]
+    trips = spark.createDataFrame(rows + rows[::7], "trip_id long, t long, pickup_lat double").select(
+        "trip_id", F.timestamp_micros("t").cast("timestamp_ntz").alias("pickup_ts"), "pickup_lat", F.lit(-73.985).alias("pickup_lon"))
+    wanted = []
+    for place, here in ((25, busy), (10, ~busy)):
+        for part in np.split(at[here], np.flatnonzero(np.diff(at[here]) > 30 * minute) + 1):
+            wanted.append((place, int(part[0]), int(part[-1]), len(part)))
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    found = demand_spells(trips).select("lat_idx", micros("first_pickup"), micros("last_pickup"), "point_count").collect()
+    assert sorted(map(tuple, found)) == sorted(wanted) and len(wanted) > 50
+
+
 @pytest.mark.parametrize("share", [0.05, 0.001])
 def test_controlled_hot_spots_follow_the_step_up_rule(spark, sf001, share):
     scores = Q.gi_star(spark, sf001).where("z_score is not null")
