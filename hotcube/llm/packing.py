@@ -14,7 +14,8 @@ would leave more padding than asked for (say, if all are slightly longer than
 half a sequence), they are cut at half the length, and so on.
 
 Edge cases: a null or empty text is its end mark alone.  Repeated rows are packed
-each on their own.  An empty table gives no sequences.
+each on their own.  Very long texts are encoded whole.  An empty table gives no
+sequences.
 """
 
 from __future__ import annotations

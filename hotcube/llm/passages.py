@@ -5,17 +5,20 @@ so any 14 equal words share one.  The first document that holds a seed stands fo
 all that do, which gives each document few partners even where very many share
 a passage.  Since the parts of a passage may first occur in different documents,
 stretches as long as the shortest passage link to their first holder too; only
-those are hashed whose every seed occurs elsewhere.  The seeds that two partners share are chained: a Fenwick tree over
-places in the one text finds, for each seed, the best chain before it, counting
-seeds against the words skipped.  Each chain is widened over equal words and single
-changes for as long as these pay, and then aligned word by word, which tells how
-similar both sides are.  A chain that
-is not similar enough is split at its widest gap, and each part is judged again,
-so other text between two passages costs neither of them.  Only seeds and pairs of partners are joined one by one; a text moves once for each partner.
+those are hashed whose every seed occurs elsewhere.
+
+The seeds that two partners share are chained: a Fenwick tree over places in the
+one text finds, for each seed, the best chain before it, counting seeds against the
+words skipped.  Each chain is widened over equal words and single changes for as
+long as these pay, and then aligned word by word, which tells how similar both
+sides are.  A chain that is not similar enough is split at its widest gap, and each
+part is judged again, so other text between two passages costs neither of them.
+Only seeds and pairs of partners are joined one by one; a text moves once for each
+partner.
 
 A passage repeated within one document is not looked for.  Edge cases: null and
 short texts have no passages.  Repeated rows are documents of their own, and so
-share all of their text.
+share all of their text.  Very long texts are compared whole.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ as many links as they have members.
 
 Edge cases: null and blank texts have fingerprint zero and are linked like any
 other.  Texts with fewer words than a shingle are one shingle.  Repeated rows
-are copies.
+are copies.  Very long texts are read whole, their shingles a part at a time.
 """
 
 from __future__ import annotations
