@@ -13,8 +13,8 @@ Large trees are written in several parts, each with its own stream, so that a
 first turn shared by very many conversations is not the work of one task.  Parts
 end between conversations and repeat the turns that lead to the next one.
 Conversations are put in order by digests of their turns; texts stay in rows of
-their own and are streamed, so a conversation may have tens of millions of turns (32 bytes each, in a value of up
-to 2 GB).
+their own and are streamed.  A conversation's digests are one value of up to 2 GB,
+with 32 bytes for each turn, so it may have some 60 million turns.
 
 Edge cases: a null role or text is empty.  Turns are ordered by number, then by
 role and text; those without a number come last.  Repeated rows are repeated
