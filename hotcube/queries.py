@@ -390,7 +390,8 @@ def upsert_cell_counts(spark, tables):
 # ---------------------------------------------------------------- streams
 
 def _line_stream(spark, tables):
-    return stream.line_stream(spark, tables, name_glob="trip_lines.parquet")
+    # A pattern, since a stream takes the path of a single file only as one; the table may also be a folder of files.
+    return stream.line_stream(spark, f"{tables.rstrip('/')}/{{trip_lines.parquet}}")
 
 
 def stream_cell_counts(spark, tables):

@@ -133,11 +133,12 @@ def stream_threshold_alerts(lines: DataFrame, root: str, threshold: int = 20,
 
 def stream_parse_rejects(lines: DataFrame, root: str) -> DataFrame:
     """Append rejected lines to a Parquet quarantine; exactly once across restarts."""
-    query = (parse_rejects(lines).writeStream.format("parquet")
+    rejects = parse_rejects(lines)
+    query = (rejects.writeStream.format("parquet")
              .option("path", f"{root}/rejects").option("checkpointLocation", f"{root}/_checkpoint_rejects")
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    return lines.sparkSession.read.parquet(f"{root}/rejects")
+    return lines.sparkSession.read.schema(rejects.schema).parquet(f"{root}/rejects")
 
 
 def stream_windowed_counts(lines: DataFrame, root: str, watermark: str = "3 days",

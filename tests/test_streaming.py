@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hotcube import queries as Q
 from hotcube.plans.hotspots import hotspots_from_lines, line_cells, line_counts
 from hotcube.sources.lines import parse_rejects
 from hotcube.streaming import cells as S
@@ -75,3 +76,15 @@ def test_watermark_drops_late_lines(spark, sf001, scratch):
     root = f"{scratch}/late"
     lines, out = _two_waves(spark, sf001, scratch, lambda s: S.stream_windowed_counts(s, root, watermark="1 day"))
     assert 0 < out.agg(F.sum("point_count")).first()[0] < line_cells(lines).count()
+
+
+def test_streams_read_a_table_of_several_files(spark, sf0001, scratch):
+    lines = spark.read.parquet(f"{sf0001}/trip_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/trip_lines.parquet")
+    assert _sorted(Q.stream_parse_rejects(spark, scratch)) == _sorted(parse_rejects(lines)) != []
+    assert _sorted(Q.stream_cell_counts(spark, scratch)) == _sorted(line_counts(lines)) != []
+
+
+def test_no_lines_no_rejects(spark, scratch):
+    spark.createDataFrame([], S.LINE_SCHEMA).limit(0).write.parquet(f"{scratch}/feed/none")
+    assert S.stream_parse_rejects(S.line_stream(spark, f"{scratch}/feed", name_glob="*.csv"), f"{scratch}/out").collect() == []
