@@ -262,3 +262,12 @@ def test_random_positions_are_permutations(spark):
         assert sorted(c for c, _ in pairs) == list(range(1000))
         assert sorted(p for _, p in pairs) == list(range(1000))
     assert [p for _, p in sorted(by_r[0])] != [p for _, p in sorted(by_r[1])]
+
+
+def test_permutations_are_not_gathered_in_the_driver(spark):
+    # A plan that looks large and gives few rows, as counts of many trips do.
+    cells = spark.range(40).select(F.col("id").cast("int").alias("lat_idx"), F.lit(3).alias("lon_idx"), F.lit(2).alias("t_idx"),
+                                   (F.col("id") + 1).alias("point_count")).crossJoin(spark.range(10_000_000).where("id = 5").select())
+    out = advanced.permutation_significance(cells, permutations=3)
+    assert "BuildLeft" not in out._jdf.queryExecution().sparkPlan().toString()
+    assert out.count() == 68200
