@@ -47,7 +47,8 @@ def gi_parts(nbr_sum: Column, nbr_size: Column, n: Column, mean: Column, stddev:
     return {"numerator": numerator, "denominator": denominator, "z_score": z}
 
 
-def score_cube(counts: DataFrame, dims, keys=(), radius=(1, 1, 1), dense: bool = True) -> DataFrame:
+def score_cube(counts: DataFrame, dims, keys=(), radius=(1, 1, 1), dense: bool = True,
+               stats: DataFrame | None = None) -> DataFrame:
     """Gi* for every cell of the grid(s).
 
     ``counts`` holds ``keys + CELL + point_count`` for occupied cells.  ``dims``
@@ -56,7 +57,7 @@ def score_cube(counts: DataFrame, dims, keys=(), radius=(1, 1, 1), dense: bool =
     ``dense`` every grid cell is scored (empty cells included, as they may be
     hot spots); otherwise only cells whose block holds a point, which is all a
     top-k needs when its k-th score is not negative (every other cell has X = 0
-    and so a negative score).
+    and so a negative score).  ``stats`` are the grid's statistics if ``counts`` are only those of a part of it.
 
     Columns: ``keys + CELL + point_count, nbr_size, nbr_sum, numerator,
     denominator, z_score`` and the grid statistics.
@@ -67,7 +68,7 @@ def score_cube(counts: DataFrame, dims, keys=(), radius=(1, 1, 1), dense: bool =
         # Same shape for every group that has points.
         dims = counts.select(*keys).distinct().withColumns(
             {"n_lat": F.lit(dims.n_lat), "n_lon": F.lit(dims.n_lon), "n_t": F.lit(dims.n_t)})
-    stats = grid_stats(counts, dims, keys)
+    stats = grid_stats(counts, dims, keys) if stats is None else stats
     cube = neighbourhood_cube(counts, dims, keys, radius, dense)
     cube = attach_stats(cube, stats, dims, keys)
     w = block_size_column(dims, radius)

@@ -63,3 +63,12 @@ def test_two_sided_p_equals_the_error_function(spark):
     found = spark.createDataFrame([(v,) for v in z], "z double").select("z", two_sided_p(F.col("z")).alias("p")).collect()
     for r in found:
         assert r["p"] == pytest.approx(math.erfc(abs(r["z"]) / math.sqrt(2)), rel=1e-12, abs=1e-300)
+
+
+def test_trips_from_one_spot_need_no_finer_cells(spark):
+    spots = [(40.7123, -74.0071)] * 60 + [(40.8101 + d, -73.9) for d in (0.0, 0.001)] * 30
+    trips = spark.createDataFrame([(k, *s) for k, s in enumerate(spots)], "trip_id long, pickup_lat double, pickup_lon double")
+    found = adaptive_grid_hotspots(trips.withColumn("pickup_ts", F.lit(datetime(2015, 3, 4)))).where("point_count > 0").toPandas()
+    west = found[found["lon_idx"] * found["cell_deg"] < 0.3]
+    assert west["level"].tolist() == [0] and west["point_count"].tolist() == [60]
+    assert found.loc[found["level"] == found["level"].max(), "point_count"].tolist() == [30, 30]
