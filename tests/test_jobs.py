@@ -105,6 +105,17 @@ def test_upsert_in_any_file_order(spark, sf001, scratch):
     assert _sorted(doubled) == sorted((a, b, c, 2 * n) for a, b, c, n in _sorted(single))
 
 
+def test_counts_of_one_file_are_read_alone(spark, sf0001):
+    names = ["2015", "a/b=c.csv", "", *(f"{k}.csv" for k in range(20))]
+    lines = _lines(spark, sf0001).withColumn("source_file", F.element_at(
+        F.array(*map(F.lit, names)), (F.col("line_id") % len(names) + 1).cast("int")))
+    counts = jobs.counts_by_file(lines)
+    for name in names[:4]:
+        mine = counts(name)
+        assert mine.rdd.getNumPartitions() == 1
+        assert _sorted(mine.drop("source_file")) == _sorted(line_counts(lines.where(F.col("source_file") == name))) != []
+
+
 def test_ingest_rerun_replaces(spark, sf001, scratch):
     lines = _lines(spark, sf001)
     a, _ = jobs.ingest_trip_lines(lines, f"{scratch}/ingest")
